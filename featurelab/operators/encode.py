@@ -159,6 +159,10 @@ def encode_long(df: DataFrame, dictionary: DataFrame, id_cols, cols) -> DataFram
     gets k too.
     """
     id_cols = list(id_cols)
+    cols = list(cols)
+    if not cols:
+        fields = [f"{f.name} {f.dataType.simpleString()}" for f in df.select(*id_cols).schema.fields]
+        return df.sparkSession.createDataFrame([], ", ".join(fields + ["column_name string", "code int"]))
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("category")) for c in cols]
     )

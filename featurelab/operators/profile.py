@@ -77,25 +77,47 @@ def drop_sparse(df: DataFrame, threshold: float = 0.01, protect=()) -> DataFrame
     return df.drop(*sparse_columns(df, threshold, protect))
 
 
-def approx_distinct(df: DataFrame, table_name: str, cols=None, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values of string columns (HyperLogLog++), one aggregation.
-
-    Columns: ``table_name, column_name, approx_distinct``. With ``rsd=0.01`` the standard error
-    is about 1%, and small counts come out exact.
+def approx_distinct(df: DataFrame, table_name: str, cols=None, rsd: float | None = None) -> DataFrame:
+    """Distinct non-null values of string columns. Columns: ``table_name, column_name,
+    approx_distinct``; 0 for a column with no non-null value.
+
+    By default the count is exact: all columns are unpivoted to ``(column_name, value)`` and
+    grouped, partially aggregated before the shuffle, so the cost follows the number of
+    distinct values rather than the number of rows. With ``rsd`` set, each column is instead
+    estimated by a HyperLogLog++ sketch of that relative standard deviation, which moves only
+    the sketches; that is the cheaper choice when columns hold free text with very many values.
     """
+    spark = df.sparkSession
     cols = string_columns(df) if cols is None else list(cols)
     if not cols:
-        return df.sparkSession.createDataFrame(
-            [], "table_name string, column_name string, approx_distinct bigint"
+        return spark.createDataFrame([], "table_name string, column_name string, approx_distinct bigint")
+    if rsd is not None:
+        wide = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"__d_{i}") for i, c in enumerate(cols)])
+        pairs = F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col(f"__d_{i}").cast("bigint").alias("approx_distinct"),
+                )
+                for i, c in enumerate(cols)
+            ]
         )
-    wide = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"__d_{i}") for i, c in enumerate(cols)])
-    pairs = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"__d_{i}").cast("bigint").alias("approx_distinct"))
-            for i, c in enumerate(cols)
-        ]
+        return wide.select(F.lit(table_name).alias("table_name"), F.inline(pairs))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])
+    counts = (
+        df.select(F.explode(pairs).alias("p"))
+        .select("p.column_name", "p.value")
+        .where(F.col("value").isNotNull())
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(counts, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("approx_distinct"),
     )
-    return wide.select(F.lit(table_name).alias("table_name"), F.inline(pairs))
 
 
 def copy_counts(df: DataFrame, table_name: str) -> DataFrame:

@@ -37,6 +37,7 @@ from featurelab.sources.tables import (
     POS_CASH,
     PREVIOUS,
     PREVIOUS_KEY,
+    PROTECTED_COLUMNS,
     PRUNED_TABLES,
     read_table,
     read_tables,
@@ -49,6 +50,8 @@ from featurelab.workspace import checkpoint_root, join, run_dir
 
 def _pruned_tables(spark: SparkSession, data_dir: str, names=PRUNED_TABLES, recipe: Recipe = Recipe()):
     tables = drop_columns(read_tables(spark, data_dir, names), recipe)
+    if APPLICATION in tables:
+        tables[APPLICATION] = document_total(tables[APPLICATION], recipe)
     return prune_tables(tables, recipe)
 
 
@@ -78,11 +81,99 @@ def application_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     recipe = Recipe()
     tables, _ = _pruned_tables(spark, data_dir, (APPLICATION,), recipe)
     codes = fit_codes(tables, recipe)[APPLICATION]
-    app = document_total(codes.transform(tables[APPLICATION]), recipe)
+    app = codes.transform(tables[APPLICATION])
     entity = [c for c in app.columns if c not in (APPLICANT_KEY, LABEL)]
     return fill_values(app, APPLICANT_KEY, LABEL, codes.code_columns(), entity)
 
 
+_FLAG_SUM_SQL = " + ".join(f"flag_document_{i}" for i in range(2, 22))
+_FLAG_LIST_SQL = ", ".join(f"flag_document_{i}" for i in range(2, 22))
+
+
+def _prepared_sql(table: str) -> str:
+    """A table after the recipe's removals (and, for applicants, the document total)."""
+    drops = Recipe().drop.get(table, [])
+    if table == APPLICATION:
+        return (
+            f"(SELECT * EXCLUDE ({', '.join(drops)}, {_FLAG_LIST_SQL}), "
+            f"CAST({_FLAG_SUM_SQL} AS INTEGER) AS flag_documents FROM {table})"
+        )
+    if drops:
+        return f"(SELECT * EXCLUDE ({', '.join(drops)}) FROM {table})"
+    return table
+
+
+def _kept_columns_sql(table: str) -> str:
+    """``(column_name, data_type, n_null)`` of the columns that survive pruning."""
+    src = _prepared_sql(table)
+    protected = ", ".join(f"'{c}'" for c in PROTECTED_COLUMNS + ("flag_documents",))
+    return f"""
+SELECT p.column_name, t.data_type, p.n_null FROM
+  (SELECT column_name, __n AS n_rows, (__n - n_nonnull) AS n_null
+   FROM (UNPIVOT (SELECT COUNT(*) AS __n, COUNT(COLUMNS(*)) FROM {src})
+         ON COLUMNS(* EXCLUDE (__n)) INTO NAME column_name VALUE n_nonnull)) p
+  JOIN (UNPIVOT (SELECT typeof(COLUMNS(*)) FROM {src} LIMIT 1)
+        ON COLUMNS(*) INTO NAME column_name VALUE data_type) t USING (column_name)
+WHERE NOT (p.n_rows > 0 AND p.n_null::DOUBLE / p.n_rows >= 0.01) OR p.column_name IN ({protected})"""
+
+
+def _dictionary_sql(table: str) -> str:
+    src = _prepared_sql(table)
+    return f"""
+SELECT * FROM (
+WITH kept AS ({_kept_columns_sql(table)}),
+strs AS (SELECT column_name, n_null FROM kept WHERE data_type = 'VARCHAR'),
+vals AS (UNPIVOT (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM {src})
+         ON COLUMNS(*) INTO NAME column_name VALUE category),
+counts AS (SELECT v.column_name, v.category, COUNT(*) AS n_rows
+           FROM vals v JOIN strs s USING (column_name) GROUP BY ALL)
+SELECT '{table}' AS table_name, column_name, category,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, category ASC) - 1
+            AS INTEGER) AS code, n_rows
+FROM counts
+UNION ALL
+SELECT '{table}', s.column_name, NULL,
+       CAST((SELECT COUNT(*) FROM counts c WHERE c.column_name = s.column_name) AS INTEGER), s.n_null
+FROM strs s)"""
+
+
+CATEGORY_DICTIONARY_SQL = " UNION ALL ".join(_dictionary_sql(t) for t in PRUNED_TABLES)
+
+APPLICATION_CATEGORY_CODES_SQL = f"""
+WITH d AS ({_dictionary_sql(APPLICATION)}),
+v AS (SELECT * FROM (SELECT sk_id_curr, CAST(COLUMNS(* EXCLUDE (sk_id_curr)) AS VARCHAR)
+                     FROM application_train)
+      UNPIVOT INCLUDE NULLS (category FOR column_name IN (COLUMNS(* EXCLUDE (sk_id_curr)))))
+SELECT v.sk_id_curr, v.column_name, d.code
+FROM v JOIN d ON d.column_name = v.column_name AND d.category IS NOT DISTINCT FROM v.category
+"""
+
+APPLICATION_FILL_VALUES_SQL = f"""
+WITH kept AS ({_kept_columns_sql(APPLICATION)}),
+feats AS (SELECT * FROM kept WHERE column_name NOT IN ('sk_id_curr', 'target')),
+d AS ({_dictionary_sql(APPLICATION)}),
+vals AS (UNPIVOT (SELECT TRY_CAST(COLUMNS(*) AS DOUBLE) FROM {_prepared_sql(APPLICATION)})
+         ON COLUMNS(*) INTO NAME column_name VALUE v),
+counts AS (SELECT column_name, v, COUNT(*) AS c FROM vals GROUP BY ALL),
+modes AS (SELECT column_name, v FROM (
+            SELECT column_name, v, row_number() OVER (PARTITION BY column_name ORDER BY c DESC, v ASC) AS r
+            FROM counts) WHERE r = 1),
+means AS (SELECT column_name, avg(v) AS v FROM vals GROUP BY column_name)
+SELECT f.column_name || '_indexed' AS feature, 'max' AS rule,
+       CAST(COALESCE((SELECT max(code) FROM d WHERE d.column_name = f.column_name
+                      AND (d.category IS NOT NULL OR d.n_rows > 0)), 0) AS DOUBLE) AS fill_value
+FROM feats f WHERE f.data_type = 'VARCHAR'
+UNION ALL
+SELECT f.column_name, 'mode', COALESCE(m.v, 0)::DOUBLE
+FROM feats f LEFT JOIN modes m USING (column_name)
+WHERE f.data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT')
+UNION ALL
+SELECT f.column_name, 'mean', COALESCE(m.v, 0)::DOUBLE
+FROM feats f LEFT JOIN means m USING (column_name)
+WHERE f.data_type NOT IN ('VARCHAR', 'TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT')
+"""
+
+
 # ---------------------------------------------------------------- row-level features
 
 

@@ -3,9 +3,10 @@
 Stages, each a DataFrame transformation:
 
 1. drop redundant columns and spare foreign keys;
-2. prune columns with at least 1% nulls (six tables; installment payments are only counted);
-3. encode string columns with code dictionaries fitted on the whole pruned tables;
-4. sum the twenty document flags into ``flag_documents``;
+2. sum the twenty document flags into ``flag_documents`` (before pruning, so the total always
+   covers all twenty; a null flag makes the total null and the fill step supplies its mode);
+3. prune columns with at least 1% nulls (six tables; installment payments are only counted);
+4. encode string columns with code dictionaries fitted on the whole pruned tables;
 5. bureau: latest monthly status rows per credit, joined to each applicant's latest credits
    (by credit day, then update day), ties averaged;
 6. previous loans: each applicant's latest applications with their latest cash and card
@@ -88,11 +89,16 @@ def drop_columns(tables: dict[str, DataFrame], recipe: Recipe) -> dict[str, Data
 
 
 def prune_tables(tables: dict[str, DataFrame], recipe: Recipe) -> tuple[dict[str, DataFrame], dict[str, list[str]]]:
-    """Drop sparse columns of the pruned tables; returns the tables and what was dropped."""
+    """Drop sparse columns of the pruned tables; returns the tables and what was dropped.
+
+    Keys, the label and the document total (a derived feature that replaces the flags) are
+    never pruned.
+    """
+    protect = PROTECTED_COLUMNS + (recipe.document_total,)
     out, dropped = dict(tables), {}
     for n in PRUNED_TABLES:
         if n in tables:
-            names = sparse_columns(tables[n], recipe.sparse_threshold, PROTECTED_COLUMNS)
+            names = sparse_columns(tables[n], recipe.sparse_threshold, protect)
             dropped[n] = names
             out[n] = tables[n].drop(*names)
     return out, dropped
@@ -173,11 +179,13 @@ class FeatureTable:
 def assemble(tables: dict[str, DataFrame], recipe: Recipe = Recipe()) -> FeatureTable:
     """Stages 1 to 7: the joined, not yet filled feature table and its column roles."""
     t = drop_columns(tables, recipe)
+    # The flags are summed before pruning, so the total always covers all of them.
+    t[APPLICATION] = document_total(t[APPLICATION], recipe)
     t, pruned = prune_tables(t, recipe)
     codes = fit_codes(t, recipe)
     enc = {n: (codes[n].transform(df) if n in codes else df) for n, df in t.items()}
 
-    app = document_total(enc[APPLICATION], recipe)
+    app = enc[APPLICATION]
     entity = [c for c in app.columns if c not in (APPLICANT_KEY, LABEL)]
     code_names = {c for cc in codes.values() for c in cc.code_columns()}
 
