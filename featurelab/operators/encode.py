@@ -82,6 +82,8 @@ class CategoryCodes:
     dictionary: DataFrame
     columns: list[str]
     suffix: str = "_indexed"
+    # The dictionary's ``(column_name, category, code)`` rows when already collected.
+    rows: list | None = None
 
     @classmethod
     def fit(cls, df: DataFrame, table_name: str = "t", cols=None, suffix: str = "_indexed") -> "CategoryCodes":
@@ -95,12 +97,15 @@ class CategoryCodes:
         """Replace each string column ``c`` by an int column ``c + suffix`` appended at the end."""
         if not self.columns:
             return df
-        # One job reads at most one row past the inline limit, which bounds what the driver holds.
-        rows = (
-            self.dictionary.select("column_name", "category", "code")
-            .limit(MAX_INLINE_CATEGORIES + 1)
-            .collect()
-        )
+        rows = self.rows
+        if rows is None:
+            # One job reads at most one row past the inline limit, which bounds what the
+            # driver holds.
+            rows = (
+                self.dictionary.select("column_name", "category", "code")
+                .limit(MAX_INLINE_CATEGORIES + 1)
+                .collect()
+            )
         if len(rows) <= MAX_INLINE_CATEGORIES:
             return self._transform_inline(rows)(df)
         return self._transform_by_join(df)
@@ -183,6 +188,30 @@ def encode_long(df: DataFrame, dictionary: DataFrame, id_cols, cols) -> DataFram
     )
 
 
+def collect_dictionaries(codes: dict[str, "CategoryCodes"]) -> None:
+    """Collect the dictionaries of several tables in one job, when small enough to inline.
+
+    Each ``CategoryCodes`` then encodes without a further job; when the dictionaries together
+    exceed the inline limit they stay distributed and each table encodes by joins.
+    """
+    fitted = [c for c in codes.values() if c.columns]
+    if not fitted:
+        return
+    union = reduce(lambda a, b: a.unionByName(b), [c.dictionary for c in fitted])
+    rows = (
+        union.select("table_name", "column_name", "category", "code")
+        .limit(MAX_INLINE_CATEGORIES + 1)
+        .collect()
+    )
+    if len(rows) > MAX_INLINE_CATEGORIES:
+        return
+    by_table: dict[str, list] = {name: [] for name in codes}
+    for r in rows:
+        by_table.setdefault(r["table_name"], []).append(r)
+    for name, c in codes.items():
+        c.rows = by_table.get(name, [])
+
+
 def union_dictionaries(parts: list[DataFrame], spark: SparkSession) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], DICTIONARY_SCHEMA)

@@ -23,13 +23,17 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 def null_counts(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: ``table_name, column_name, n_rows, n_null``. A NaN is not null."""
     cols = df.columns
+    # count(c) skips nulls, so rows minus it is the null count; it plans faster than count_if.
     wide = df.agg(
         F.count(F.lit(1)).alias("__n_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"__null_{i}") for i, c in enumerate(cols)],
+        *[F.count(F.col(c)).alias(f"__full_{i}") for i, c in enumerate(cols)],
     )
     pairs = F.array(
         *[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"__null_{i}").alias("n_null"))
+            F.struct(
+                F.lit(c).alias("column_name"),
+                (F.col("__n_rows") - F.col(f"__full_{i}")).alias("n_null"),
+            )
             for i, c in enumerate(cols)
         ]
     )
@@ -179,10 +183,13 @@ def schema_report(
         present = [(c, fields[c.lower()]) for c in cols if c.lower() in fields]
         if not present:
             continue
-        wide = df.agg(*[F.count_if(F.col(a).isNull()).alias(f"__n_{i}") for i, (_, a) in enumerate(present)])
+        wide = df.agg(
+            F.count(F.lit(1)).alias("__rows"),
+            *[F.count(F.col(a)).alias(f"__n_{i}") for i, (_, a) in enumerate(present)],
+        )
         pairs = F.array(
             *[
-                F.struct(F.lit(c).alias("column_name"), F.col(f"__n_{i}").alias("n_null"))
+                F.struct(F.lit(c).alias("column_name"), (F.col("__rows") - F.col(f"__n_{i}")).alias("n_null"))
                 for i, (c, _) in enumerate(present)
             ]
         )

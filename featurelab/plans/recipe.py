@@ -24,6 +24,7 @@ and the final write do not recompute the joins.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +35,10 @@ from featurelab.functions.columns import (
     string_columns,
     tag_shared_columns,
 )
-from featurelab.operators.encode import CategoryCodes
+from featurelab.operators.encode import CategoryCodes, collect_dictionaries
 from featurelab.operators.history import collapse_mean, combine_children, latest
 from featurelab.operators.impute import fill_values, impute
-from featurelab.operators.profile import sparse_columns
+from featurelab.operators.profile import sparse_report
 from featurelab.sources.tables import (
     APPLICANT_KEY,
     APPLICATION,
@@ -95,22 +96,28 @@ def prune_tables(tables: dict[str, DataFrame], recipe: Recipe) -> tuple[dict[str
     never pruned.
     """
     protect = PROTECTED_COLUMNS + (recipe.document_total,)
-    out, dropped = dict(tables), {}
-    for n in PRUNED_TABLES:
-        if n in tables:
-            names = sparse_columns(tables[n], recipe.sparse_threshold, protect)
-            dropped[n] = names
-            out[n] = tables[n].drop(*names)
+    names = [n for n in PRUNED_TABLES if n in tables]
+    # All tables are profiled in one job; only the pruned column names reach the driver.
+    reports = [sparse_report(tables[n], n, recipe.sparse_threshold, protect) for n in names]
+    rows = reduce(lambda a, b: a.unionByName(b), reports).select("table_name", "column_name").collect()
+    dropped = {n: [] for n in names}
+    for r in rows:
+        dropped[r["table_name"]].append(r["column_name"])
+    out = dict(tables)
+    for n in names:
+        out[n] = tables[n].drop(*dropped[n])
     return out, dropped
 
 
 def fit_codes(tables: dict[str, DataFrame], recipe: Recipe) -> dict[str, CategoryCodes]:
     """One code dictionary per pruned table, over all its remaining string columns."""
-    return {
+    codes = {
         n: CategoryCodes.fit(tables[n], n, string_columns(tables[n]), recipe.code_suffix)
         for n in PRUNED_TABLES
         if n in tables
     }
+    collect_dictionaries(codes)
+    return codes
 
 
 def document_total(app: DataFrame, recipe: Recipe) -> DataFrame:
