@@ -26,16 +26,20 @@ def _as_list(x) -> list[str]:
     return [x] if isinstance(x, str) else list(x)
 
 
-def group_top(df: DataFrame, keys, order_by) -> DataFrame:
-    """Per key group: the lexicographically largest ``order_by`` tuple among rows whose first
-    order column is not null. Columns: the keys, then the order columns holding that tuple."""
-    keys, order_by = _as_list(keys), _as_list(order_by)
-    top = (
-        df.where(F.col(order_by[0]).isNotNull())
-        .groupBy(*keys)
-        .agg(F.max(F.struct(*order_by)).alias("__top"))
+def group_max(df: DataFrame, keys, order_col: str) -> DataFrame:
+    """Per key group: the largest non-null ``order_col`` (a hash aggregate, partial before the
+    shuffle). Columns: the keys and ``order_col``."""
+    keys = _as_list(keys)
+    return df.where(F.col(order_col).isNotNull()).groupBy(*keys).agg(F.max(order_col).alias(order_col))
+
+
+def _latest_one(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+    top = group_max(df, keys, order_col).select(
+        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], F.col(order_col).alias("__o")
     )
-    return top.select(*keys, *[F.col("__top")[c].alias(c) for c in order_by])
+    cond = [df[k].eqNullSafe(top[f"__k{i}"]) for i, k in enumerate(keys)]
+    cond.append(df[order_col] == top["__o"])
+    return df.join(top, reduce(lambda a, b: a & b, cond), "left_semi")
 
 
 def latest(df: DataFrame, keys, order_by) -> DataFrame:
@@ -45,16 +49,15 @@ def latest(df: DataFrame, keys, order_by) -> DataFrame:
     ``first`` are kept, then among them the rows at the largest ``second``. Rows with a null
     order value never survive, so a group whose top rows all lack ``second`` vanishes rather
     than falling back to older rows. A null key forms a group of its own.
+
+    Each step is a hash aggregate of the maximum and a semi-join on ``(key, order value)``;
+    later steps of a cascade only see the rows the earlier steps kept.
     """
-    keys, order_by = _as_list(keys), _as_list(order_by)
-    top = group_top(df, keys, order_by)
-    top = top.select(
-        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
-        *[F.col(c).alias(f"__o{j}") for j, c in enumerate(order_by)],
-    )
-    cond = [df[k].eqNullSafe(top[f"__k{i}"]) for i, k in enumerate(keys)]
-    cond += [df[c] == top[f"__o{j}"] for j, c in enumerate(order_by)]
-    return df.join(top, reduce(lambda a, b: a & b, cond), "left_semi")
+    keys = _as_list(keys)
+    out = df
+    for order_col in _as_list(order_by):
+        out = _latest_one(out, keys, order_col)
+    return out
 
 
 def with_group_max(df: DataFrame, keys, col: str, out: str) -> DataFrame:
@@ -67,20 +70,23 @@ def with_group_max(df: DataFrame, keys, col: str, out: str) -> DataFrame:
 def tied_latest(df: DataFrame, keys, order_col: str) -> DataFrame:
     """Keys whose latest order value is held by two or more rows (exact repeats count).
 
-    Columns: the keys, ``latest_value``, ``n_tied_rows``. Two partial aggregations, no window.
+    Columns: the keys, ``latest_value``, ``n_tied_rows``. Rows are first counted per
+    ``(key, order value)``; the per-key maximum is then matched against those counts, so only
+    reduced data is joined and no window is needed.
     """
     keys = _as_list(keys)
     per_value = (
         df.where(F.col(order_col).isNotNull())
         .groupBy(*keys, order_col)
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n_tied_rows"))
+    )
+    top = per_value.groupBy(*keys).agg(F.max(order_col).alias("latest_value")).select(
+        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], "latest_value"
     )
-    top = per_value.groupBy(*keys).agg(F.max(F.struct(order_col, "n")).alias("t"))
-    return top.select(
-        *keys,
-        F.col("t")[order_col].alias("latest_value"),
-        F.col("t")["n"].alias("n_tied_rows"),
-    ).where(F.col("n_tied_rows") >= 2)
+    cond = [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)]
+    cond.append(F.col(order_col) == F.col("latest_value"))
+    joined = per_value.join(top, reduce(lambda a, b: a & b, cond), "inner")
+    return joined.select(*keys, "latest_value", "n_tied_rows").where(F.col("n_tied_rows") >= 2)
 
 
 def duplicate_keys(df: DataFrame, keys) -> DataFrame:

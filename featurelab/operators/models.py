@@ -91,7 +91,8 @@ def prepare(
     """Split by key, oversample the training part, assemble vectors and cache both parts.
 
     Partitions are sized from the row count so a small table is not spread over many tiny
-    tasks and a large one keeps each cached partition near 64 MB.
+    tasks and a large one keeps each cached partition near 64 MB; hashing on the key keeps the
+    copies of an oversampled row together.
     """
     cols = feature_columns(features, key, label)
     rows, balance = rebalanced_split(features, key, label, test_fraction, seed)
@@ -103,8 +104,12 @@ def prepare(
     counts = {}
     for name in ("train", "test"):
         part = vec.where(F.col("split") == name).drop("split")
-        part = part.repartition(_partitions_for(sizes.get(name, 0), len(cols))).persist(
-            StorageLevel.MEMORY_AND_DISK
+        # Hash partitioning on the key and sorting inside partitions make the layout a function
+        # of the data alone, so seeded fits (bootstrap, feature subsets) repeat exactly.
+        part = (
+            part.repartition(_partitions_for(sizes.get(name, 0), len(cols)), key)
+            .sortWithinPartitions(key)
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
         counts[name] = part.count()
         parts[name] = part

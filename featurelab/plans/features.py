@@ -16,6 +16,7 @@ from featurelab.operators.history import combine_children, latest
 from featurelab.operators.impute import fill_values
 from featurelab.plans.recipe import (
     Recipe,
+    assemble,
     build_features,
     document_total,
     drop_columns,
@@ -191,15 +192,15 @@ DOCUMENT_FLAG_TOTAL_SQL = (
 )
 
 
-_MISSED = missed_payment("days_instalment", "days_entry_payment", "amt_instalment", "amt_payment")
-
-
 def missed_payment_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment row with ``missed_payment`` = 1 when late or short."""
     inst = read_table(spark, data_dir, INSTALLMENTS)
     return inst.select(
         PREVIOUS_KEY, "num_instalment_version", "num_instalment_number", "days_instalment",
-        "days_entry_payment", "amt_instalment", "amt_payment", _MISSED.alias("missed_payment"),
+        "days_entry_payment", "amt_instalment", "amt_payment",
+        missed_payment("days_instalment", "days_entry_payment", "amt_instalment", "amt_payment").alias(
+            "missed_payment"
+        ),
     )
 
 
@@ -500,6 +501,16 @@ def feature_table(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe())
     return build_features(read_tables(spark, data_dir, CREDIT_TABLES), recipe)
 
 
+def feature_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule and value that fill each column of the joined feature table, before filling:
+    ``feature, rule, fill_value``. Codes take their largest value, applicant integral columns
+    their mode, other applicant columns their mean, and columns joined from the history
+    tables 0 (no history row means nothing happened)."""
+    checkpoint_root(spark)
+    ft = assemble(read_tables(spark, data_dir, CREDIT_TABLES))
+    return fill_values(ft.joined, APPLICANT_KEY, LABEL, ft.code_columns, ft.entity_columns)
+
+
 def write_feature_table(spark: SparkSession, data_dir: str, out_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Build the feature table, write it as a headered CSV folder (replacing any earlier one)
     and return it read back from that folder with its known schema."""
