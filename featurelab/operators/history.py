@@ -138,17 +138,26 @@ def enrich(parent: DataFrame, child: DataFrame, keys, suffix: str) -> DataFrame:
     return parent.join(child, keys, "left")
 
 
-def _long_values(df: DataFrame, group: str, cols: list[str], weight: Column) -> DataFrame:
-    """Unpivot integral columns into ``(group, column_name, value, w)``, nulls dropped."""
-    if not cols:
-        return None
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("value")) for c in cols]
+def attach(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
+    """Left join of child rows onto parent rows, as an inner join plus the unmatched parents.
+
+    Adaptive execution can split a hot key of an inner join on either side, while a left
+    outer join only allows splitting its left side; a child key holding a large share of the
+    child's rows would otherwise land in one task. Parents whose key matches no child row
+    (null keys included) appear once with null child columns.
+    """
+    child_cols = [f for f in child.schema.fields if f.name != key]
+    matched = parent.join(child, key, "inner")
+    keys = child.select(key).where(F.col(key).isNotNull()).distinct()
+    unmatched = parent.join(keys, key, "left_anti").select(
+        *parent.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in child_cols]
     )
-    return (
-        df.select(F.col(group), weight.alias("w"), F.explode(pairs).alias("p"))
-        .select(group, "p.column_name", "p.value", "w")
-        .where(F.col("value").isNotNull())
+    return matched.unionByName(unmatched)
+
+
+def _value_pairs(cols: list[str]) -> Column:
+    return F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("value")) for c in cols]
     )
 
 
@@ -157,85 +166,115 @@ def combine_children(
     children: dict[str, DataFrame],
     link: str,
     group: str,
+    how: str = "by_type",
 ) -> DataFrame:
     """Collapse each parent row joined to all rows of several child tables, per ``group``.
 
     The result equals: left-join ``parent`` to every child on ``link`` (a parent row with t_c
     rows in child c yields the product of max(1, t_c) rows), then per ``group`` take, column by
-    column, the most frequent non-null value of integral columns (ties to the smallest) and the
-    mean of non-null values of fractional columns. The product is never built: a child row is
-    weighted by the row counts of the other children of its parent row, and the parent row by
-    the product of all of them.
+    column, the mean of non-null values, or with ``how='by_type'`` the most frequent non-null
+    value of integral columns (ties to the smallest) and the mean of the others.
+
+    Nothing is multiplied out and no raw child row is joined. Every child is first reduced per
+    link by partial aggregation: row counts, sums and non-null counts for means, value counts
+    for modes. Only those reduced rows meet the parent's ``(link, group)`` pairs, where each is
+    weighted by the row counts of the other children (and a parent row by all of them). A link
+    holding a large share of a child's rows therefore costs one row per input partition before
+    the shuffle.
 
     Column names must be unique across the parent and the children apart from ``link``.
     Output columns: ``group``, then parent columns, then each child's columns, in order; the
-    link column is not carried.
+    link column is not carried. Modes keep their column type; means are double.
     """
-    # Each parent row carries max(1, rows in child c) for every child c; a null link matches
-    # nothing and so weighs 1.
+    if how not in ("by_type", "mean"):
+        raise ValueError("how must be 'by_type' or 'mean'")
+    frames = {"__parent": parent, **children}
+    cols = {
+        name: [c for c in df.columns if c not in (group, link)] for name, df in frames.items()
+    }
+    types = {c: frames[n].schema[c].dataType for n in frames for c in cols[n]}
+    order = [c for n in frames for c in cols[n]]
+    mode_cols = {c for c in order if how == "by_type" and is_integral(types[c])}
+    mean_cols = {c for c in order if c not in mode_cols and (is_fractional(types[c]) or is_integral(types[c]))}
+
+    # Child sizes per link; every parent row carries max(1, size) of each child, and a null
+    # link matches nothing, so it weighs 1.
     weighted = parent
     for name, df in children.items():
-        cnt = (
-            df.where(F.col(link).isNotNull())
-            .groupBy(link)
-            .agg(F.count(F.lit(1)).alias(f"__n_{name}"))
-        )
-        weighted = weighted.join(cnt, link, "left").withColumn(
+        size = df.where(F.col(link).isNotNull()).groupBy(link).agg(F.count(F.lit(1)).alias(f"__n_{name}"))
+        weighted = weighted.join(size, link, "left").withColumn(
             f"__m_{name}",
             F.greatest(F.coalesce(F.col(f"__n_{name}"), F.lit(0)), F.lit(1)).cast("bigint"),
         ).drop(f"__n_{name}")
 
-    def product(names):
+    def weight(names):
         return reduce(lambda a, b: a * b, [F.col(f"__m_{n}") for n in names], F.lit(1).cast("bigint"))
 
-    parent_cols = [c for c in parent.columns if c not in (group, link)]
-    sources = [(weighted, product(children), parent_cols)]
-    per_link = weighted.where(F.col(link).isNotNull()).select(
-        group, link, *[f"__m_{n}" for n in children]
+    per_link = weighted.where(F.col(link).isNotNull()).select(group, link, *[f"__m_{n}" for n in children])
+
+    mean_parts, mode_parts = [], []
+    # The parent's own rows, each weighted by the product of all child sizes.
+    w_all = weight(children)
+    p_means = [c for c in cols["__parent"] if c in mean_cols]
+    p_modes = [c for c in cols["__parent"] if c in mode_cols]
+    mean_parts.append(
+        weighted.select(
+            group,
+            *[(F.col(c).cast("double") * w_all).alias(f"__s_{c}") for c in p_means],
+            *[F.when(F.col(c).isNotNull(), w_all).alias(f"__c_{c}") for c in p_means],
+        )
     )
+    if p_modes:
+        mode_parts.append(
+            weighted.select(group, w_all.alias("w"), F.explode(_value_pairs(p_modes)).alias("p"))
+            .select(group, "p.column_name", "p.value", "w")
+            .where(F.col("value").isNotNull())
+        )
     for name, child in children.items():
-        child_cols = [c for c in child.columns if c != link]
-        others = [n for n in children if n != name]
-        sources.append((child.join(per_link, link, "inner"), product(others), child_cols))
-
-    all_cols = []
-    types = {}
-    for frame, _, cols in sources:
-        for c in cols:
-            all_cols.append(c)
-            types[c] = frame.schema[c].dataType
-    mode_cols = [c for c in all_cols if is_integral(types[c])]
-    mean_cols = [c for c in all_cols if is_fractional(types[c])]
-
-    # Means: weighted sums and weighted counts of non-null values, one wide aggregation.
-    mean_parts = []
-    for frame, w, cols in sources:
-        sel = [F.col(group)]
-        for c in cols:
-            if c in mean_cols:
-                v = F.col(c).cast("double")
-                sel.append((v * w).alias(f"__s_{c}"))
-                sel.append(F.when(v.isNotNull(), w).alias(f"__c_{c}"))
-        mean_parts.append(frame.select(*sel))
+        w_others = weight([n for n in children if n != name])
+        c_means = [c for c in cols[name] if c in mean_cols]
+        c_modes = [c for c in cols[name] if c in mode_cols]
+        if c_means:
+            sums = child.where(F.col(link).isNotNull()).groupBy(link).agg(
+                *[F.sum(F.col(c).cast("double")).alias(f"__s_{c}") for c in c_means],
+                *[F.count(F.col(c)).alias(f"__c_{c}") for c in c_means],
+            )
+            mean_parts.append(
+                sums.join(per_link, link, "inner").select(
+                    group,
+                    *[(F.col(f"__s_{c}") * w_others).alias(f"__s_{c}") for c in c_means],
+                    *[(F.col(f"__c_{c}") * w_others).alias(f"__c_{c}") for c in c_means],
+                )
+            )
+        if c_modes:
+            counts = (
+                child.where(F.col(link).isNotNull())
+                .select(link, F.explode(_value_pairs(c_modes)).alias("p"))
+                .select(link, "p.column_name", "p.value")
+                .where(F.col("value").isNotNull())
+                .groupBy(link, "column_name", "value")
+                .agg(F.count(F.lit(1)).alias("__k"))
+            )
+            mode_parts.append(
+                counts.join(per_link, link, "inner").select(
+                    group, "column_name", "value", (F.col("__k") * w_others).alias("w")
+                )
+            )
+
     means_long = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), mean_parts)
     # The parent contributes a row for each of its groups, so every group appears here.
     means = means_long.groupBy(group).agg(
         F.count(F.lit(1)).alias("__rows"),
         *[
             F.try_divide(F.sum(f"__s_{c}"), F.sum(f"__c_{c}").cast("double")).alias(c)
-            for c in mean_cols
+            for c in order
+            if c in mean_cols
         ],
     )
-
-    # Modes: weighted value counts in long form, then the heaviest value per column.
-    longs = [
-        _long_values(frame, group, [c for c in cols if c in mode_cols], w)
-        for frame, w, cols in sources
-    ]
-    longs = [x for x in longs if x is not None]
-    if longs and mode_cols:
+    out = means
+    if mode_parts:
         value_weights = (
-            reduce(lambda a, b: a.unionByName(b), longs)
+            reduce(lambda a, b: a.unionByName(b), mode_parts)
             .groupBy(group, "column_name", "value")
             .agg(F.sum("w").alias("w"))
         )
@@ -244,18 +283,16 @@ def combine_children(
         )
         modes = (
             best.groupBy(group)
-            .pivot("column_name", mode_cols)
+            .pivot("column_name", [c for c in order if c in mode_cols])
             .agg(F.first(F.col("b")["value"]))
             .withColumnRenamed(group, "__g")
         )
         out = means.join(modes, F.col(group).eqNullSafe(F.col("__g")), "left")
-    else:
-        out = means
     return out.select(
         group,
         *[
-            F.col(c).cast(types[c]).alias(c) if c in mode_cols else F.col(c).alias(c)
-            for c in all_cols
+            F.col(c).cast(types[c]).alias(c) if c in mode_cols else F.col(c).cast("double").alias(c)
+            for c in order
             if c in mode_cols or c in mean_cols
         ],
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.columns import missed_payment, string_columns, tag_shared_columns
 from featurelab.operators.encode import encode_long, union_dictionaries
-from featurelab.operators.history import combine_children, latest
+from featurelab.operators.history import attach, combine_children, latest
 from featurelab.operators.impute import fill_values
 from featurelab.plans.recipe import (
     Recipe,
@@ -325,7 +325,7 @@ def bureau_with_latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         APPLICANT_KEY, BUREAU_KEY, "days_credit", "days_credit_update"
     )
     bal = latest_bureau_balance(spark, data_dir)
-    return b.join(bal, BUREAU_KEY, "left").select(
+    return attach(b, bal, BUREAU_KEY).select(
         APPLICANT_KEY, BUREAU_KEY, "days_credit", "days_credit_update", "months_balance", "status"
     )
 
@@ -345,14 +345,15 @@ BUREAU_FEATURE_COLUMNS = [
 def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's latest bureau credits with their latest balance rows, averaged.
 
-    The latest-credit filter depends only on credit columns, so it runs before the join.
+    The latest-credit filter depends only on credit columns, so it runs before the balances
+    are attached.
     """
     b = read_table(spark, data_dir, BUREAU).select(APPLICANT_KEY, BUREAU_KEY, *BUREAU_FEATURE_COLUMNS)
     kept = latest(b, APPLICANT_KEY, ["days_credit", "days_credit_update"])
     bal = latest_bureau_balance(spark, data_dir).select(BUREAU_KEY, "months_balance")
-    joined = kept.join(bal, BUREAU_KEY, "left")
-    cols = BUREAU_FEATURE_COLUMNS + ["months_balance"]
-    return joined.groupBy(APPLICANT_KEY).agg(*[F.avg(c).cast("double").alias(c) for c in cols])
+    # Same means as joining every kept credit to its latest balance rows and averaging, but
+    # balance rows are summed per credit first, so a credit with very many rows is no hot spot.
+    return combine_children(kept, {BUREAU_BALANCE: bal}, link=BUREAU_KEY, group=APPLICANT_KEY, how="mean")
 
 
 BUREAU_FEATURES_SQL = f"""

@@ -36,7 +36,7 @@ from featurelab.functions.columns import (
     tag_shared_columns,
 )
 from featurelab.operators.encode import CategoryCodes, collect_dictionaries
-from featurelab.operators.history import collapse_mean, combine_children, latest
+from featurelab.operators.history import combine_children, latest
 from featurelab.operators.impute import fill_values, impute
 from featurelab.operators.profile import sparse_report
 from featurelab.sources.tables import (
@@ -142,8 +142,10 @@ def bureau_block(bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
     """Each applicant's latest credits with their latest balance rows, averaged to one row."""
     latest_balance = latest(bureau_balance, BUREAU_KEY, "months_balance")
     latest_credit = latest(bureau, APPLICANT_KEY, ["days_credit", "days_credit_update"])
-    joined = latest_credit.join(latest_balance, BUREAU_KEY, "left").drop(BUREAU_KEY)
-    return collapse_mean(joined, APPLICANT_KEY)
+    # Equal to averaging the credits left-joined to their balance rows, without the join.
+    return combine_children(
+        latest_credit, {BUREAU_BALANCE: latest_balance}, link=BUREAU_KEY, group=APPLICANT_KEY, how="mean"
+    )
 
 
 def previous_block(

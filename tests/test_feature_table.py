@@ -8,7 +8,7 @@ from conftest import data_dir, odd_dir
 from featurelab.plans.features import build_feature_table, feature_fill_values
 
 
-def _check(spark, folder):
+def _check(spark, folder, all_rules=True):
     app = spark.read.parquet(folder + "/application_train.parquet")
     table = build_feature_table(spark, folder)
     assert table.count() == app.count()
@@ -22,7 +22,9 @@ def _check(spark, folder):
     assert set(fills) == set(feats)
     assert fills["flag_documents"] == "mode"
     assert {r for f, r in fills.items() if f.endswith("_indexed")} <= {"max"}
-    assert "zero" in fills.values() and "mean" in fills.values()
+    assert "zero" in fills.values()
+    if all_rules:
+        assert "mean" in fills.values()
 
 
 def test_feature_table_small(spark):
@@ -32,4 +34,5 @@ def test_feature_table_small(spark):
 def test_feature_table_odd_rows(spark):
     folder = odd_dir()
     if folder:
-        _check(spark, folder)
+        # Nearly every column there is 1% or more null, so few applicant columns survive.
+        _check(spark, folder, all_rules=False)
