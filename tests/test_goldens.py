@@ -244,3 +244,13 @@ def test_rank_rows_is_a_permutation(spark):
     ordered = [r["feature"] for r in sorted(out, key=lambda r: r["rank"])]
     want = [f for f, _ in sorted(((f"n{i}", i % 7) for i in range(200)), key=lambda t: (-t[1], t[0]))]
     assert ordered == want
+
+
+def test_neighbours_of_a_full_narrow_mask_are_drawn():
+    from featurelab.operators.selection import draw_neighbours
+
+    rng = np.random.default_rng(0)
+    for width in (1, 2, 4, 5):
+        mask = np.ones(width, dtype=bool)
+        cands = draw_neighbours(rng, mask, n=5, flips=5)
+        assert len(cands) == 5 and all(c.any() for c in cands)
