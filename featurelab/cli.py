@@ -1,20 +1,29 @@
-"""Command-line entry point.
+"""Command-line entry point, one command per stage.
+
+``python -m featurelab.cli features --data DIR`` builds and writes the feature table.
+
+``python -m featurelab.cli sample --data DIR [--method oversample|undersample] [--seed 0]``
+builds the feature table, rebalances it, writes it and reports row counts before and after.
 
-``python -m featurelab.cli features --data DIR`` builds and writes the feature table;
 ``python -m featurelab.cli select --data DIR [--method simulated_annealing|hill_climb|baseline]
 [--metric f1|accuracy|num_wrong] [--seed 0]`` runs the selection stage (simulated annealing by
-default) and prints one row per classifier.
+default) and prints one row per classifier and the drop counts of the run.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from featurelab.plans.features import build_feature_table
+from featurelab.plans.features import build_feature_table, write_feature_table
 from featurelab.plans.modeling import METHODS, run_selection
+from featurelab.plans.sampling import rebalance_and_write
 from featurelab.plans.selection_log import drop_counts
+from featurelab.sources.tables import LABEL
+from featurelab.workspace import join, run_dir
 
 
 def main(argv=None) -> None:
@@ -22,6 +31,10 @@ def main(argv=None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     f = sub.add_parser("features", help="build and write the feature table")
     f.add_argument("--data", required=True)
+    r = sub.add_parser("sample", help="rebalance the feature table and write it")
+    r.add_argument("--data", required=True)
+    r.add_argument("--method", choices=("oversample", "undersample"), default="oversample")
+    r.add_argument("--seed", type=int, default=0)
     s = sub.add_parser("select", help="search feature subsets for five classifiers")
     s.add_argument("--data", required=True)
     s.add_argument("--method", choices=METHODS, default="simulated_annealing")
@@ -29,11 +42,21 @@ def main(argv=None) -> None:
     s.add_argument("--seed", type=int, default=0)
     args = parser.parse_args(argv)
 
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = SparkSession.builder.appName("featurelab").getOrCreate()
     if args.command == "features":
         df = build_feature_table(spark, args.data)
         print(f"{df.count()} rows, {len(df.columns)} columns")
         return
+    if args.command == "sample":
+        root = run_dir(spark, "sampling")
+        features = write_feature_table(spark, args.data, join(root, "features"))
+        out = rebalance_and_write(features, join(root, args.method), args.method, args.seed)
+        for name, df in (("before", features), ("after", out)):
+            counts = {r[LABEL]: r["n"] for r in df.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
+            print(f"{name}: {counts}")
+        print(f"written to {join(root, args.method)}")
+        return
     result, log_path = run_selection(spark, args.data, args.method, args.metric, args.seed)
     result.show(truncate=False)
     if log_path:
