@@ -104,3 +104,25 @@ def tag_shared_columns(frames: dict[str, DataFrame], tags: dict[str, str], keys)
             *[F.col(c).alias(c + tag) if seen.get(c, 0) > 1 else F.col(c) for c in df.columns]
         )
     return out
+
+
+# Wide per-column work (one expression per column of a table) is written as SQL expression
+# strings: a single call builds the whole projection, which keeps planning time flat as
+# tables widen.
+
+
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(value: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def stack_expr(rows: list[tuple[str, ...]], names: tuple[str, ...]) -> str:
+    """A ``stack`` generator turning one wide row into ``len(rows)`` rows of ``names``;
+    each row is a tuple of SQL expressions."""
+    body = ", ".join(e for row in rows for e in row)
+    return f"stack({len(rows)}, {body}) AS ({', '.join(names)})"

@@ -20,12 +20,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featurelab.functions.columns import string_columns
+from featurelab.functions.columns import quote, sql_string, stack_expr, string_columns
 
 DICTIONARY_SCHEMA = "table_name string, column_name string, category string, code int, n_rows bigint"
 
-# Largest dictionary (all columns of one table together) inlined as map literals.
-MAX_INLINE_CATEGORIES = 50_000
+# Largest dictionary (all columns of one table together) inlined as map literals. A literal
+# map is searched key by key, so bigger dictionaries are joined instead, which adaptive
+# execution turns into a broadcast hash join when the measured dictionary is small.
+MAX_INLINE_CATEGORIES = 2_000
 
 
 def fit_dictionary(df: DataFrame, table_name: str, cols=None) -> DataFrame:
@@ -39,12 +41,8 @@ def fit_dictionary(df: DataFrame, table_name: str, cols=None) -> DataFrame:
     cols = string_columns(df) if cols is None else list(cols)
     if not cols:
         return spark.createDataFrame([], DICTIONARY_SCHEMA)
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("category")) for c in cols]
-    )
     counts = (
-        df.select(F.explode(pairs).alias("p"))
-        .select("p.column_name", "p.category")
+        df.selectExpr(stack_expr([(sql_string(c), quote(c)) for c in cols], ("column_name", "category")))
         .groupBy("column_name", "category")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
@@ -120,18 +118,18 @@ class CategoryCodes:
                 by_col[r["column_name"]][r["category"]] = int(r["code"])
 
         def apply(df: DataFrame) -> DataFrame:
-            keep = [c for c in df.columns if c not in self.columns]
+            keep = [quote(c) for c in df.columns if c not in self.columns]
             exprs = []
             for c in self.columns:
                 mapping = by_col.get(c, {})
                 k = null_code.get(c, len(mapping))
                 if mapping:
-                    m = F.create_map(*[x for kv in mapping.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-                    code = F.coalesce(F.try_element_at(m, F.col(c)), F.lit(k))
+                    entries = ", ".join(f"{sql_string(v)}, {code}" for v, code in mapping.items())
+                    code = f"coalesce(try_element_at(map({entries}), {quote(c)}), {k})"
                 else:
-                    code = F.lit(k)
-                exprs.append(code.cast("int").alias(c + self.suffix))
-            return df.select(*keep, *exprs)
+                    code = str(k)
+                exprs.append(f"CAST({code} AS INT) AS {quote(c + self.suffix)}")
+            return df.selectExpr(*keep, *exprs)
 
         return apply
 
@@ -168,10 +166,10 @@ def encode_long(df: DataFrame, dictionary: DataFrame, id_cols, cols) -> DataFram
     if not cols:
         fields = [f"{f.name} {f.dataType.simpleString()}" for f in df.select(*id_cols).schema.fields]
         return df.sparkSession.createDataFrame([], ", ".join(fields + ["column_name string", "code int"]))
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("category")) for c in cols]
+    long = df.selectExpr(
+        *[quote(c) for c in id_cols],
+        stack_expr([(sql_string(c), quote(c)) for c in cols], ("column_name", "category")),
     )
-    long = df.select(*id_cols, F.explode(pairs).alias("p")).select(*id_cols, "p.column_name", "p.category")
     d = dictionary.select(
         F.col("column_name").alias("__col"), F.col("category").alias("__cat"), F.col("code")
     )

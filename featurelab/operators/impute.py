@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from featurelab.functions.columns import is_integral
+from featurelab.functions.columns import is_integral, quote, sql_string, stack_expr
 
 
 def fill_rules(df: DataFrame, key: str, label: str | None, code_cols, entity_cols) -> dict[str, str]:
@@ -40,26 +40,22 @@ def fill_rules(df: DataFrame, key: str, label: str | None, code_cols, entity_col
 def fill_values(df: DataFrame, key: str, label: str | None, code_cols, entity_cols) -> DataFrame:
     """One row per feature: ``feature, rule, fill_value`` (double), from one aggregation."""
     rules = fill_rules(df, key, label, code_cols, entity_cols)
+    if not rules:
+        return df.sparkSession.createDataFrame([], "feature string, rule string, fill_value double")
     stat_cols = [c for c, r in rules.items() if r != "zero"]
-    agg = {
-        "max": lambda c: F.max(c),
-        "mode": lambda c: F.mode(c, True),
-        "mean": lambda c: F.avg(c),
-    }
-    if stat_cols:
-        wide = df.agg(*[agg[rules[c]](c).cast("double").alias(f"__f_{i}") for i, c in enumerate(stat_cols)])
-    else:
-        wide = df.agg(F.count(F.lit(1)).alias("__unused"))
+    agg = {"max": "max({})", "mode": "mode({}, true)", "mean": "avg({})"}
+    stats = [f"CAST({agg[rules[c]].format(quote(c))} AS DOUBLE) AS __f_{i}" for i, c in enumerate(stat_cols)]
+    wide = df.selectExpr(*stats) if stats else df.selectExpr("count(1) AS __unused")
     index = {c: i for i, c in enumerate(stat_cols)}
-    items = []
-    for c, r in rules.items():
-        value = F.lit(0.0) if r == "zero" else F.coalesce(F.col(f"__f_{index[c]}"), F.lit(0.0))
-        items.append(
-            F.struct(F.lit(c).alias("feature"), F.lit(r).alias("rule"), value.alias("fill_value"))
+    rows = [
+        (
+            sql_string(c),
+            sql_string(r),
+            "CAST(0.0 AS DOUBLE)" if r == "zero" else f"coalesce(__f_{index[c]}, CAST(0.0 AS DOUBLE))",
         )
-    if not items:
-        return df.sparkSession.createDataFrame([], "feature string, rule string, fill_value double")
-    return wide.select(F.inline(F.array(*items)))
+        for c, r in rules.items()
+    ]
+    return wide.selectExpr(stack_expr(rows, ("feature", "rule", "fill_value")))
 
 
 def impute(df: DataFrame, fills: DataFrame | dict) -> DataFrame:
@@ -72,12 +68,12 @@ def impute(df: DataFrame, fills: DataFrame | dict) -> DataFrame:
         fills = {r["feature"]: r["fill_value"] for r in fills.select("feature", "fill_value").collect()}
     out = []
     for f in df.schema.fields:
-        c = F.col(f.name)
+        c = quote(f.name)
         if f.name not in fills:
             out.append(c)
             continue
-        v = F.lit(fills[f.name]).cast(f.dataType)
+        v = f"CAST({sql_string(repr(float(fills[f.name])))} AS DOUBLE)"
         if isinstance(f.dataType, (DoubleType, FloatType)):
-            c = F.nanvl(c, F.lit(None).cast(f.dataType))
-        out.append(F.coalesce(c, v).alias(f.name))
-    return df.select(*out)
+            c = f"nanvl({c}, NULL)"
+        out.append(f"coalesce({c}, CAST({v} AS {f.dataType.simpleString()})) AS {quote(f.name)}")
+    return df.selectExpr(*out)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from featurelab.functions.columns import string_columns
+from featurelab.functions.columns import quote, sql_string, stack_expr, string_columns
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -21,26 +21,16 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def null_counts(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: ``table_name, column_name, n_rows, n_null``. A NaN is not null."""
+    """One row per column: ``table_name, column_name, n_rows, n_null``. A NaN is not null.
+
+    ``count(c)`` skips nulls, so rows minus it is the null count; one aggregation covers all
+    columns and a ``stack`` turns the wide result into rows.
+    """
     cols = df.columns
-    # count(c) skips nulls, so rows minus it is the null count; it plans faster than count_if.
-    wide = df.agg(
-        F.count(F.lit(1)).alias("__n_rows"),
-        *[F.count(F.col(c)).alias(f"__full_{i}") for i, c in enumerate(cols)],
-    )
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                (F.col("__n_rows") - F.col(f"__full_{i}")).alias("n_null"),
-            )
-            for i, c in enumerate(cols)
-        ]
-    )
-    return wide.select(
-        F.lit(table_name).alias("table_name"),
-        F.col("__n_rows").alias("n_rows"),
-        F.inline(pairs),
+    wide = df.selectExpr("count(1) AS __n_rows", *[f"count({quote(c)}) AS __full_{i}" for i, c in enumerate(cols)])
+    rows = [(sql_string(c), f"__n_rows - __full_{i}") for i, c in enumerate(cols)]
+    return wide.selectExpr(
+        f"{sql_string(table_name)} AS table_name", "__n_rows AS n_rows", stack_expr(rows, ("column_name", "n_null"))
     ).select("table_name", "column_name", "n_rows", "n_null")
 
 
@@ -107,10 +97,9 @@ def approx_distinct(df: DataFrame, table_name: str, cols=None, rsd: float | None
             ]
         )
         return wide.select(F.lit(table_name).alias("table_name"), F.inline(pairs))
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])
+    rows = [(sql_string(c), quote(c)) for c in cols]
     counts = (
-        df.select(F.explode(pairs).alias("p"))
-        .select("p.column_name", "p.value")
+        df.selectExpr(stack_expr(rows, ("column_name", "value")))
         .where(F.col("value").isNotNull())
         .distinct()
         .groupBy("column_name")
@@ -183,17 +172,9 @@ def schema_report(
         present = [(c, fields[c.lower()]) for c in cols if c.lower() in fields]
         if not present:
             continue
-        wide = df.agg(
-            F.count(F.lit(1)).alias("__rows"),
-            *[F.count(F.col(a)).alias(f"__n_{i}") for i, (_, a) in enumerate(present)],
-        )
-        pairs = F.array(
-            *[
-                F.struct(F.lit(c).alias("column_name"), (F.col("__rows") - F.col(f"__n_{i}")).alias("n_null"))
-                for i, (c, _) in enumerate(present)
-            ]
-        )
-        parts.append(wide.select(F.lit(table).alias("table_name"), F.inline(pairs)))
+        wide = df.selectExpr("count(1) AS __rows", *[f"count({quote(a)}) AS __n_{i}" for i, (_, a) in enumerate(present)])
+        rows = [(sql_string(c), f"__rows - __n_{i}") for i, (c, _) in enumerate(present)]
+        parts.append(wide.selectExpr(f"{sql_string(table)} AS table_name", stack_expr(rows, ("column_name", "n_null"))))
     if parts:
         counts = _union_all(parts)
     else:

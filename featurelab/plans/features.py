@@ -60,7 +60,7 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code dictionaries of every string column that survives pruning, in the six pruned
     tables: ``table_name, column_name, category, code, n_rows`` (one null row per column)."""
     tables, _ = _pruned_tables(spark, data_dir)
-    codes = fit_codes(tables, Recipe())
+    codes = fit_codes(tables, Recipe(), collect=False)
     return union_dictionaries([c.dictionary for c in codes.values()], spark)
 
 
@@ -70,7 +70,7 @@ def application_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, _ = _pruned_tables(spark, data_dir, (APPLICATION,))
     app = tables[APPLICATION]
     cols = string_columns(app)
-    codes = fit_codes({APPLICATION: app}, Recipe())[APPLICATION]
+    codes = fit_codes({APPLICATION: app}, Recipe(), collect=False)[APPLICATION]
     return encode_long(app, codes.dictionary, [APPLICANT_KEY], cols)
 
 

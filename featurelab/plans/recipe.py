@@ -109,14 +109,19 @@ def prune_tables(tables: dict[str, DataFrame], recipe: Recipe) -> tuple[dict[str
     return out, dropped
 
 
-def fit_codes(tables: dict[str, DataFrame], recipe: Recipe) -> dict[str, CategoryCodes]:
-    """One code dictionary per pruned table, over all its remaining string columns."""
+def fit_codes(tables: dict[str, DataFrame], recipe: Recipe, collect: bool = True) -> dict[str, CategoryCodes]:
+    """One code dictionary per pruned table, over all its remaining string columns.
+
+    With ``collect`` the dictionaries of all tables are fetched in one job (when small enough
+    to inline), ready for encoding; without it they stay distributed.
+    """
     codes = {
         n: CategoryCodes.fit(tables[n], n, string_columns(tables[n]), recipe.code_suffix)
         for n in PRUNED_TABLES
         if n in tables
     }
-    collect_dictionaries(codes)
+    if collect:
+        collect_dictionaries(codes)
     return codes
 
 
