@@ -2,8 +2,9 @@
 
 The options keep text exact through a write and a read: leading and trailing blanks are not
 trimmed, quotes inside values are doubled (RFC 4180), and a null is written as an empty field
-while an empty string is written as ``""`` so the two stay apart. Values may hold line breaks,
-so reads parse records across lines.
+while an empty string is written as ``""``. On reading, only an empty unquoted field is null:
+the reader's null marker is set to a NUL character, which text fields do not hold, so a quoted
+``""`` stays an empty string. Values may hold line breaks, so reads parse records across lines.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ _READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -254,3 +254,51 @@ def test_neighbours_of_a_full_narrow_mask_are_drawn():
         mask = np.ones(width, dtype=bool)
         cands = draw_neighbours(rng, mask, n=5, flips=5)
         assert len(cands) == 5 and all(c.any() for c in cands)
+
+
+def test_duplicate_and_unique_rows(spark):
+    from featurelab.operators.history import duplicate_keys, duplicate_rows, unique_rows
+
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "e")], "k int, v string")
+    assert sorted((r["k"] is None, r["k"] or 0, r["n_rows"]) for r in duplicate_keys(df, "k").collect()) == [
+        (False, 1, 2),
+        (True, 0, 2),
+    ]
+    # A null key never matches in a join, so null-key rows count as unique rows.
+    assert sorted(r["v"] for r in duplicate_rows(df, "k").collect()) == ["a", "b"]
+    assert sorted(r["v"] for r in unique_rows(df, "k").collect()) == ["c", "d", "e"]
+
+
+def test_enrich_and_attach_keep_every_parent(spark):
+    from featurelab.operators.history import attach, enrich
+
+    parent = spark.createDataFrame([(1, 10.0), (2, 20.0), (None, 30.0)], "id int, amount double")
+    child = spark.createDataFrame([(1, 5.0, 3), (1, 6.0, 4), (3, 7.0, 5)], "id int, amount double, term int")
+    got = enrich(parent, child, "id", "_prev")
+    assert got.columns == ["id", "amount", "amount_prev", "term"]
+    assert got.count() == 4
+    a = sorted((r["id"] is None, r["id"] or 0, r["amount"], r["term"] or 0) for r in attach(parent, child.drop("amount"), "id").collect())
+    assert a == [(False, 1, 10.0, 3), (False, 1, 10.0, 4), (False, 2, 20.0, 0), (True, 0, 30.0, 0)]
+
+
+def test_with_group_max(spark):
+    from featurelab.operators.history import with_group_max
+
+    df = spark.createDataFrame([(1, 3), (1, 7), (2, 5)], "k int, o int")
+    got = sorted(tuple(r) for r in with_group_max(df, "k", "o", "top").collect())
+    assert got == [(1, 3, 7), (1, 7, 7), (2, 5, 5)]
+
+
+def test_csv_round_trip_keeps_text_and_nulls(spark, tmp_path):
+    from featurelab.sources.csv import read_csv, write_csv
+
+    # Made-up values with blanks, commas, quotes, an empty string and a line break.
+    rows = [(1, "  lead", 1.5), (2, "trail  ", None), (3, 'a, "quoted" value', 2.0), (4, None, 3.25), (5, "", 4.0), (6, "two\nlines", 5.0)]
+    df = spark.createDataFrame(rows, "id int, text string, x double")
+    path = str(tmp_path / "out")
+    write_csv(df, path)
+    back = read_csv(spark, path)
+    assert dict(back.dtypes) == {"id": "int", "text": "string", "x": "double"}
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=lambda r: r[0])
+    write_csv(back, path + "2")
+    assert sorted(tuple(r) for r in read_csv(spark, path + "2").collect()) == sorted(rows, key=lambda r: r[0])
