@@ -512,6 +512,43 @@ def feature_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_values(ft.joined, APPLICANT_KEY, LABEL, ft.code_columns, ft.entity_columns)
 
 
+FEATURE_COLUMNS_SCHEMA = (
+    "position int, column_name string, data_type string, source_table string, "
+    "source_column string, role string, fill_rule string"
+)
+
+
+def feature_table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the feature table, in order, with where it came from and how it is
+    treated: ``position, column_name, data_type, source_table, source_column, role`` (key,
+    label, code, applicant or joined) and ``fill_rule`` (null for the key and the label).
+
+    Which columns exist depends on the data (pruning and dictionaries are fitted on the whole
+    tables), so this is the table's contract for the stages that read it.
+    """
+    from featurelab.operators.impute import fill_rules
+
+    checkpoint_root(spark)
+    ft = assemble(read_tables(spark, data_dir, CREDIT_TABLES))
+    rules = fill_rules(ft.joined, APPLICANT_KEY, LABEL, ft.code_columns, ft.entity_columns)
+    codes, entity = set(ft.code_columns), set(ft.entity_columns)
+    rows = []
+    for i, f in enumerate(ft.joined.schema.fields, start=1):
+        table, column = ft.sources[f.name]
+        if f.name == APPLICANT_KEY:
+            role = "key"
+        elif f.name == LABEL:
+            role = "label"
+        elif f.name in codes:
+            role = "code"
+        elif f.name in entity:
+            role = "applicant"
+        else:
+            role = "joined"
+        rows.append((i, f.name, f.dataType.simpleString(), table, column, role, rules.get(f.name)))
+    return spark.createDataFrame(rows, FEATURE_COLUMNS_SCHEMA)
+
+
 def write_feature_table(spark: SparkSession, data_dir: str, out_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Build the feature table, write it as a headered CSV folder (replacing any earlier one)
     and return it read back from that folder with its known schema."""

@@ -181,13 +181,30 @@ def _suffix_map(cols, taken, keys, suffix) -> dict[str, str]:
 
 @dataclass
 class FeatureTable:
-    """The joined table before filling, with the column roles the fill rules need."""
+    """The joined table before filling, with the column roles the fill rules need and, for
+    every column, the table and column it came from."""
 
     joined: DataFrame
     code_columns: list[str]
     entity_columns: list[str]
     pruned: dict[str, list[str]]
     codes: dict[str, CategoryCodes]
+    sources: dict[str, tuple[str, str]]
+
+
+def _sibling_names(frames: dict[str, list[str]], tags: dict[str, str], keys) -> dict[str, tuple[str, str]]:
+    """Names the sibling tables' columns get from ``tag_shared_columns``, with their origin."""
+    counts: dict[str, int] = {}
+    for cols in frames.values():
+        for c in cols:
+            if c not in keys:
+                counts[c] = counts.get(c, 0) + 1
+    out = {}
+    for name, cols in frames.items():
+        for c in cols:
+            if c not in keys:
+                out[c + tags[name] if counts[c] > 1 else c] = (name, c)
+    return out
 
 
 def assemble(tables: dict[str, DataFrame], recipe: Recipe = Recipe()) -> FeatureTable:
@@ -202,30 +219,32 @@ def assemble(tables: dict[str, DataFrame], recipe: Recipe = Recipe()) -> Feature
     app = enc[APPLICATION]
     entity = [c for c in app.columns if c not in (APPLICANT_KEY, LABEL)]
     code_names = {c for cc in codes.values() for c in cc.code_columns()}
+    sources = {c: (APPLICATION, c) for c in app.columns}
 
     bureau = bureau_block(enc[BUREAU], enc[BUREAU_BALANCE])
     b_map = _suffix_map(bureau.columns, set(app.columns), {APPLICANT_KEY}, recipe.bureau_suffix)
     bureau = bureau.select(*[F.col(c).alias(b_map[c]) for c in bureau.columns])
-    bureau_codes = {b_map[c] for c in b_map if c in code_names}
+    for c, new in b_map.items():
+        if c != APPLICANT_KEY:
+            sources[new] = (BUREAU if c in enc[BUREAU].columns else BUREAU_BALANCE, c)
 
     prev = previous_block(enc[PREVIOUS], enc[POS_CASH], enc[CREDIT_CARD], enc[INSTALLMENTS], recipe)
     taken = set(app.columns) | set(bureau.columns)
     p_map = _suffix_map(prev.columns, taken, {APPLICANT_KEY}, recipe.previous_suffix)
     prev = prev.select(*[F.col(c).alias(p_map[c]) for c in prev.columns])
-    tags = tuple(recipe.sibling_tags.values())
-    prev_codes = set()
+    origin = _sibling_names(
+        {n: enc[n].columns for n in (PREVIOUS, POS_CASH, CREDIT_CARD)},
+        recipe.sibling_tags,
+        (PREVIOUS_KEY, APPLICANT_KEY),
+    )
+    origin[recipe.missed_column] = (INSTALLMENTS, recipe.missed_column)
     for c, new in p_map.items():
-        base = c
-        for tag in tags:
-            if base.endswith(tag):
-                base = base[: -len(tag)]
-        if base in code_names:
-            prev_codes.add(new)
+        if c != APPLICANT_KEY:
+            sources[new] = origin[c]
 
     joined = app.join(bureau, APPLICANT_KEY, "left").join(prev, APPLICANT_KEY, "left")
-    code_columns = [c for c in joined.columns if c in code_names and c in app.columns]
-    code_columns += [c for c in joined.columns if c in bureau_codes or c in prev_codes]
-    return FeatureTable(joined, code_columns, entity, pruned, codes)
+    code_columns = [c for c in joined.columns if c in sources and sources[c][1] in code_names]
+    return FeatureTable(joined, code_columns, entity, pruned, codes, sources)
 
 
 def build_features(tables: dict[str, DataFrame], recipe: Recipe = Recipe(), checkpoint: bool = True) -> DataFrame:

@@ -148,3 +148,42 @@ WHERE target = {minority} OR (target = 1 - {minority} AND {u} < {frac})"""
 
 
 UNDERSAMPLE_FEATURE_TABLE_SQL = _undersample_sql()
+
+
+def rebalance_counts(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Rows per label before and after each rebalancing method: ``method, target, n_before,
+    n_after`` (null and other labels appear with ``n_after`` 0).
+
+    Rebalancing reads only the key and the label, and the feature table has exactly one row
+    per applicant with the applicant's label, so the counts come from the applicant table.
+    """
+    app = read_table(spark, data_dir, APPLICATION).select(APPLICANT_KEY, LABEL)
+    b = balance_of(app, LABEL).check()
+    before = app.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n_before"))
+    parts = []
+    for method, rows in (
+        ("oversample", oversample(app, LABEL, b)),
+        ("undersample", undersample(app, LABEL, APPLICANT_KEY, seed, b)),
+    ):
+        after = rows.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n_after")).withColumnRenamed(LABEL, "__y")
+        parts.append(
+            before.join(after, F.col(LABEL).eqNullSafe(F.col("__y")), "left").select(
+                F.lit(method).alias("method"),
+                LABEL,
+                "n_before",
+                F.coalesce(F.col("n_after"), F.lit(0)).cast("bigint").alias("n_after"),
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
+REBALANCE_COUNTS_SQL = f"""
+WITH b AS (SELECT target, COUNT(*) AS n_before FROM application_train GROUP BY target),
+o AS (SELECT target, COUNT(*) AS n FROM ({OVERSAMPLE_FEATURE_TABLE_SQL}) GROUP BY target),
+u AS (SELECT target, COUNT(*) AS n FROM ({UNDERSAMPLE_FEATURE_TABLE_SQL}) GROUP BY target)
+SELECT 'oversample' AS method, b.target, b.n_before, COALESCE(o.n, 0) AS n_after
+FROM b LEFT JOIN o ON b.target IS NOT DISTINCT FROM o.target
+UNION ALL
+SELECT 'undersample', b.target, b.n_before, COALESCE(u.n, 0)
+FROM b LEFT JOIN u ON b.target IS NOT DISTINCT FROM u.target
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from conftest import data_dir, odd_dir
-from featurelab.plans.features import build_feature_table, feature_fill_values
+from featurelab.plans.features import build_feature_table, feature_fill_values, feature_table_columns
 
 
 def _check(spark, folder, all_rules=True):
@@ -36,3 +36,21 @@ def test_feature_table_odd_rows(spark):
     if folder:
         # Nearly every column there is 1% or more null, so few applicant columns survive.
         _check(spark, folder, all_rules=False)
+
+
+def test_feature_table_columns_describe_the_table(spark):
+    folder = data_dir("sf0.001")
+    table = build_feature_table(spark, folder)
+    cols = feature_table_columns(spark, folder).orderBy("position").collect()
+    assert [r["column_name"] for r in cols] == table.columns
+    roles = {r["column_name"]: r["role"] for r in cols}
+    assert roles["sk_id_curr"] == "key" and roles["target"] == "label"
+    for r in cols:
+        if r["role"] == "code":
+            assert r["fill_rule"] == "max" and r["source_column"].endswith("_indexed")
+        if r["role"] == "joined":
+            assert r["source_table"] != "application_train" and r["fill_rule"] == "zero"
+    sources = {r["column_name"]: (r["source_table"], r["source_column"]) for r in cols}
+    assert sources["months_balance_pos_cash"] == ("pos_cash_balance", "months_balance")
+    assert sources["num_missed_payments"] == ("installments_payments", "num_missed_payments")
+    assert sources["flag_documents"][0] == "application_train"
