@@ -68,3 +68,22 @@ def test_neighbour_scores_are_reproducible(planted):
     assert [r[0] for r in a] == [1, 2, 3, 4, 5]
     for _, flipped, n, _ in a:
         assert n == len(planted.features) - len(flipped)
+
+
+def test_recorded_search_feeds_the_drop_counts(spark, planted, tmp_path):
+    from featurelab.plans.modeling import record_search, search
+    from featurelab.plans.selection_log import drop_counts
+
+    results = search(planted, "hill_climb", "f1", seed=1, classifiers=("decision_tree",))
+    root = str(tmp_path / "run")
+    rows, log_path = record_search(spark, results, root)
+    out = rows.first()
+    assert out["classifier"] == "decision_tree"
+    assert sorted(out["kept"] + out["dropped"]) == sorted(planted.features)
+    trace = spark.read.parquet(root + "/trace")
+    assert trace.count() == results[0].n_fits
+    counts = {r["feature"]: r["times_dropped"] for r in drop_counts(spark.read.parquet(log_path)).collect()}
+    assert counts == {f: 1 for f in out["dropped"]}
+    # A second run appends a line rather than replacing the log.
+    record_search(spark, results, root)
+    assert spark.read.parquet(log_path).count() == 2
