@@ -16,10 +16,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.functions.columns import is_fractional, is_integral
+from featurelab.functions.columns import is_fractional, is_integral, quote, sql_string, stack_expr
 
 
 def _as_list(x) -> list[str]:
@@ -155,12 +155,6 @@ def attach(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
     return matched.unionByName(unmatched)
 
 
-def _value_pairs(cols: list[str]) -> Column:
-    return F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("value")) for c in cols]
-    )
-
-
 def combine_children(
     parent: DataFrame,
     children: dict[str, DataFrame],
@@ -197,18 +191,30 @@ def combine_children(
     mode_cols = {c for c in order if how == "by_type" and is_integral(types[c])}
     mean_cols = {c for c in order if c not in mode_cols and (is_fractional(types[c]) or is_integral(types[c]))}
 
-    # Child sizes per link; every parent row carries max(1, size) of each child, and a null
-    # link matches nothing, so it weighs 1.
-    weighted = parent
+    # One aggregation per child and link: its row count, and sums and non-null counts of its
+    # mean columns. Every parent row carries max(1, count) of each child; a null link matches
+    # nothing, so it weighs 1.
+    child_means = {n: [c for c in cols[n] if c in mean_cols] for n in children}
+    child_modes = {n: [c for c in cols[n] if c in mode_cols] for n in children}
+    per_child = {}
     for name, df in children.items():
-        size = df.where(F.col(link).isNotNull()).groupBy(link).agg(F.count(F.lit(1)).alias(f"__n_{name}"))
-        weighted = weighted.join(size, link, "left").withColumn(
-            f"__m_{name}",
-            F.greatest(F.coalesce(F.col(f"__n_{name}"), F.lit(0)), F.lit(1)).cast("bigint"),
-        ).drop(f"__n_{name}")
+        aggs = ["count(1) AS __n"]
+        for i, c in enumerate(child_means[name]):
+            aggs.append(f"sum(CAST({quote(c)} AS DOUBLE)) AS __s_{i}")
+            aggs.append(f"count({quote(c)}) AS __c_{i}")
+        per_child[name] = df.where(F.col(link).isNotNull()).groupBy(link).agg(*[F.expr(a) for a in aggs])
+    weighted = parent
+    for name in children:
+        weighted = weighted.join(
+            per_child[name].select(link, F.col("__n").alias(f"__n_{name}")), link, "left"
+        )
+    weighted = weighted.selectExpr(
+        *[quote(c) for c in parent.columns],
+        *[f"CAST(greatest(coalesce(__n_{n}, 0), 1) AS BIGINT) AS __m_{n}" for n in children],
+    )
 
-    def weight(names):
-        return reduce(lambda a, b: a * b, [F.col(f"__m_{n}") for n in names], F.lit(1).cast("bigint"))
+    def weight(names) -> str:
+        return " * ".join([f"__m_{n}" for n in names] or ["CAST(1 AS BIGINT)"])
 
     per_link = weighted.where(F.col(link).isNotNull()).select(group, link, *[f"__m_{n}" for n in children])
 
@@ -218,46 +224,47 @@ def combine_children(
     p_means = [c for c in cols["__parent"] if c in mean_cols]
     p_modes = [c for c in cols["__parent"] if c in mode_cols]
     mean_parts.append(
-        weighted.select(
-            group,
-            *[(F.col(c).cast("double") * w_all).alias(f"__s_{c}") for c in p_means],
-            *[F.when(F.col(c).isNotNull(), w_all).alias(f"__c_{c}") for c in p_means],
+        weighted.selectExpr(
+            quote(group),
+            *[f"CAST({quote(c)} AS DOUBLE) * ({w_all}) AS {quote('__s_' + c)}" for c in p_means],
+            *[f"CASE WHEN {quote(c)} IS NOT NULL THEN {w_all} END AS {quote('__c_' + c)}" for c in p_means],
         )
     )
     if p_modes:
         mode_parts.append(
-            weighted.select(group, w_all.alias("w"), F.explode(_value_pairs(p_modes)).alias("p"))
-            .select(group, "p.column_name", "p.value", "w")
-            .where(F.col("value").isNotNull())
+            weighted.selectExpr(
+                quote(group),
+                f"{w_all} AS w",
+                stack_expr([(sql_string(c), f"CAST({quote(c)} AS BIGINT)") for c in p_modes], ("column_name", "value")),
+            ).where(F.col("value").isNotNull())
         )
     for name, child in children.items():
         w_others = weight([n for n in children if n != name])
-        c_means = [c for c in cols[name] if c in mean_cols]
-        c_modes = [c for c in cols[name] if c in mode_cols]
-        if c_means:
-            sums = child.where(F.col(link).isNotNull()).groupBy(link).agg(
-                *[F.sum(F.col(c).cast("double")).alias(f"__s_{c}") for c in c_means],
-                *[F.count(F.col(c)).alias(f"__c_{c}") for c in c_means],
-            )
+        if child_means[name]:
             mean_parts.append(
-                sums.join(per_link, link, "inner").select(
-                    group,
-                    *[(F.col(f"__s_{c}") * w_others).alias(f"__s_{c}") for c in c_means],
-                    *[(F.col(f"__c_{c}") * w_others).alias(f"__c_{c}") for c in c_means],
+                per_child[name].join(per_link, link, "inner").selectExpr(
+                    quote(group),
+                    *[f"__s_{i} * ({w_others}) AS {quote('__s_' + c)}" for i, c in enumerate(child_means[name])],
+                    *[f"__c_{i} * ({w_others}) AS {quote('__c_' + c)}" for i, c in enumerate(child_means[name])],
                 )
             )
-        if c_modes:
+        if child_modes[name]:
             counts = (
                 child.where(F.col(link).isNotNull())
-                .select(link, F.explode(_value_pairs(c_modes)).alias("p"))
-                .select(link, "p.column_name", "p.value")
+                .selectExpr(
+                    quote(link),
+                    stack_expr(
+                        [(sql_string(c), f"CAST({quote(c)} AS BIGINT)") for c in child_modes[name]],
+                        ("column_name", "value"),
+                    ),
+                )
                 .where(F.col("value").isNotNull())
                 .groupBy(link, "column_name", "value")
                 .agg(F.count(F.lit(1)).alias("__k"))
             )
             mode_parts.append(
-                counts.join(per_link, link, "inner").select(
-                    group, "column_name", "value", (F.col("__k") * w_others).alias("w")
+                counts.join(per_link, link, "inner").selectExpr(
+                    quote(group), "column_name", "value", f"__k * ({w_others}) AS w"
                 )
             )
 
@@ -266,7 +273,7 @@ def combine_children(
     means = means_long.groupBy(group).agg(
         F.count(F.lit(1)).alias("__rows"),
         *[
-            F.try_divide(F.sum(f"__s_{c}"), F.sum(f"__c_{c}").cast("double")).alias(c)
+            F.expr(f"try_divide(sum({quote('__s_' + c)}), CAST(sum({quote('__c_' + c)}) AS DOUBLE))").alias(c)
             for c in order
             if c in mean_cols
         ],
