@@ -8,8 +8,11 @@ Design notes for large, skewed inputs (one key may hold a large share of all row
   as many tasks as it has distinct order values, and adaptive execution may split what remains.
   A window partitioned by the key would instead sort every row of a hot key in one task.
 * ``combine_children`` reproduces the averages and modes of a parent row joined to all rows of
-  several child tables without ever materialising the child-by-child product: each child row
-  is weighted by the number of rows the other children contribute.
+  several child tables without ever materialising the child-by-child product: each child is
+  first reduced per link (sums, counts, value counts), and those reduced rows are weighted by
+  the number of rows the other children contribute.
+* ``attach`` is a left join written as an inner join plus the unmatched parents, so a hot key
+  on the child side can be split by adaptive execution.
 """
 
 from __future__ import annotations
@@ -61,7 +64,11 @@ def latest(df: DataFrame, keys, order_by) -> DataFrame:
 
 
 def with_group_max(df: DataFrame, keys, col: str, out: str) -> DataFrame:
-    """Attach the group's maximum of ``col`` to every row (a key-partitioned window)."""
+    """Attach the group's maximum of ``col`` to every row.
+
+    This is a key-partitioned window, so every row of a group meets in one task; it suits
+    groups of bounded size. ``latest`` selects rows at the maximum without it.
+    """
     from pyspark.sql import Window
 
     return df.withColumn(out, F.max(col).over(Window.partitionBy(*_as_list(keys))))

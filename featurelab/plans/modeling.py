@@ -101,11 +101,12 @@ def predictions(spark: SparkSession, data_dir: str, classifier: str, seed: int =
     """One default classifier trained on the rebalanced training rows; its predictions for
     every test applicant: ``sk_id_curr, label, prediction``."""
     data, root = model_data(spark, data_dir, seed)
-    pred = fit_predict(make_classifier(classifier, seed), data)
-    # The predictions are written once so the cached inputs can be released.
     path = join(root, f"predictions_{classifier}")
-    pred.write.mode("overwrite").parquet(path)
-    data.release()
+    try:
+        # The predictions are written once so the cached inputs can be released.
+        fit_predict(make_classifier(classifier, seed), data).write.mode("overwrite").parquet(path)
+    finally:
+        data.release()
     return spark.read.parquet(path)
 
 
