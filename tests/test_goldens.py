@@ -302,3 +302,23 @@ def test_csv_round_trip_keeps_text_and_nulls(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=lambda r: r[0])
     write_csv(back, path + "2")
     assert sorted(tuple(r) for r in read_csv(spark, path + "2").collect()) == sorted(rows, key=lambda r: r[0])
+
+
+def test_copy_counts_match_distinct_with_odd_values(spark):
+    from featurelab.operators.profile import copy_counts
+
+    rows = [(1, 0.0, "a"), (1, -0.0, "a"), (2, float("nan"), None), (2, float("nan"), None),
+            (None, None, None), (None, None, None), (3, 1.5, "b"), (3, 1.5, "c")]
+    df = spark.createDataFrame(rows, "k int, x double, s string")
+    r = copy_counts(df, "t").first()
+    assert (r["n_rows"], r["n_distinct_rows"], r["n_extra_copies"]) == (8, df.distinct().count(), 8 - df.distinct().count())
+    assert r["n_distinct_rows"] == 5
+
+
+def test_repeated_keys_counts_rows_and_distinct_rows(spark):
+    from featurelab.operators.integrity import repeated_keys
+
+    rows = [(1, 0, "X"), (1, 0, "X"), (1, 0, "C"), (1, -1, "C"), (2, 0, "C"), (None, 0, "C"), (None, 0, "C"), (3, None, "X"), (3, None, "X")]
+    df = spark.createDataFrame(rows, "loan long, m int, status string")
+    got = sorted(tuple(r) for r in repeated_keys(df, "loan", "m").collect())
+    assert got == [(1, 0, 3, 2)]
