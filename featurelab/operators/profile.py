@@ -71,7 +71,7 @@ def drop_sparse(df: DataFrame, threshold: float = 0.01, protect=()) -> DataFrame
     return df.drop(*sparse_columns(df, threshold, protect))
 
 
-def approx_distinct(df: DataFrame, table_name: str, cols=None, rsd: float | None = None) -> DataFrame:
+def distinct_counts(df: DataFrame, table_name: str, cols=None, rsd: float | None = None) -> DataFrame:
     """Distinct non-null values of string columns. Columns: ``table_name, column_name,
     approx_distinct``; 0 for a column with no non-null value.
 

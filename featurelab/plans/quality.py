@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from featurelab.operators.history import tied_latest
 from featurelab.operators.integrity import orphan_rows, repeated_keys, unmatched_parents
-from featurelab.operators.profile import approx_distinct, copy_counts, null_profile as profile_nulls
+from featurelab.operators.profile import copy_counts, distinct_counts, null_profile as profile_nulls
 from featurelab.operators.profile import schema_report, sparse_report
 from featurelab.plans.recipe import Recipe, drop_columns
 from featurelab.sources.csv import read_csv, write_csv
@@ -99,10 +99,10 @@ def category_cardinality_estimate(spark: SparkSession, data_dir: str) -> DataFra
     """Distinct values of every string column, to size category dictionaries before encoding.
 
     Counted exactly by a partially aggregated grouping, well inside the 5% the sizing needs;
-    ``approx_distinct(..., rsd=...)`` trades exactness for sketches on free-text columns.
+    ``distinct_counts(..., rsd=...)`` trades exactness for sketches on free-text columns.
     """
     tables = read_tables(spark, data_dir, CARDINALITY_TABLES)
-    return _union([approx_distinct(df, name) for name, df in tables.items()])
+    return _union([distinct_counts(df, name) for name, df in tables.items()])
 
 
 CATEGORY_CARDINALITY_ESTIMATE_SQL = " UNION ALL ".join(
