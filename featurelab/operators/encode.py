@@ -91,6 +91,12 @@ class CategoryCodes:
     def code_columns(self) -> list[str]:
         return [c + self.suffix for c in self.columns]
 
+    def restrict(self, cols) -> "CategoryCodes":
+        """The same codes for a subset of the columns."""
+        keep = [c for c in self.columns if c in set(cols)]
+        rows = None if self.rows is None else [r for r in self.rows if r["column_name"] in set(keep)]
+        return CategoryCodes(self.dictionary.where(F.col("column_name").isin(keep)), keep, self.suffix, rows)
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace each string column ``c`` by an int column ``c + suffix`` appended at the end."""
         if not self.columns:

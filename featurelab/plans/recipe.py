@@ -23,6 +23,7 @@ and the final write do not recompute the joins.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -212,8 +213,14 @@ def assemble(tables: dict[str, DataFrame], recipe: Recipe = Recipe()) -> Feature
     t = drop_columns(tables, recipe)
     # The flags are summed before pruning, so the total always covers all of them.
     t[APPLICATION] = document_total(t[APPLICATION], recipe)
-    t, pruned = prune_tables(t, recipe)
-    codes = fit_codes(t, recipe)
+    # A column's codes depend only on its own values, so the pruning decisions and the
+    # dictionaries of all string columns are collected by two concurrent jobs; dictionaries of
+    # pruned columns are then set aside.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pruning = pool.submit(prune_tables, t, recipe)
+        fitting = pool.submit(fit_codes, t, recipe)
+        t, pruned = pruning.result()
+        codes = {n: c.restrict(t[n].columns) for n, c in fitting.result().items()}
     enc = {n: (codes[n].transform(df) if n in codes else df) for n, df in t.items()}
 
     app = enc[APPLICATION]
