@@ -6,10 +6,10 @@ time, gets code k, the column's number of distinct values. Values compare exactl
 blank variants are separate categories.
 
 Fitting is one grouping per table over all its string columns at once (unpivoted to
-``(column_name, category)`` and partially aggregated), so it is a single job however many
-columns there are. The dictionary has one row per category; encoding wide rows turns it into a
-map lookup inside generated code, guarded by a size check, and falls back to joins when the
-dictionary is too large to inline.
+``(column_name, category)`` and partially aggregated) and one distributed sort that numbers the
+categories, however many tables and columns there are. The dictionary has one row per
+category; encoding wide rows turns it into a map lookup inside generated code, guarded by a
+size check, and falls back to joins when the dictionary is too large to inline.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.columns import quote, sql_string, stack_expr, string_columns
@@ -30,47 +30,74 @@ DICTIONARY_SCHEMA = "table_name string, column_name string, category string, cod
 MAX_INLINE_CATEGORIES = 2_000
 
 
-def fit_dictionary(df: DataFrame, table_name: str, cols=None) -> DataFrame:
-    """The code dictionary of a table's string columns.
+def fit_dictionaries(frames: dict) -> DataFrame:
+    """Code dictionaries of several tables at once: ``frames`` maps a table name to
+    ``(DataFrame, string columns)``.
+
+    One row per ``(table, column, value)`` plus one row per column for null (``category``
+    null, code k, ``n_rows`` the null count, possibly 0). Columns: ``table_name,
+    column_name, category, code, n_rows``.
 
-    One row per ``(column, value)`` plus one row per column for null (``category`` null, code
-    k, ``n_rows`` the null count, possibly 0). Columns: ``table_name, column_name, category,
-    code, n_rows``.
+    Values are counted by a partially aggregated grouping. Ranking needs no window: all
+    ``(table, column, value)`` counts are numbered by one distributed sort (``row_ranks``), and
+    a value's code is its number minus the first number of its column, so a column with very
+    many values is never ranked in one task.
     """
-    spark = df.sparkSession
-    cols = string_columns(df) if cols is None else list(cols)
-    if not cols:
-        return spark.createDataFrame([], DICTIONARY_SCHEMA)
-    counts = (
-        df.selectExpr(stack_expr([(sql_string(c), quote(c)) for c in cols], ("column_name", "category")))
-        .groupBy("column_name", "category")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+    from featurelab.operators.ranking import row_ranks
+
+    spark = None
+    parts, names = [], []
+    for table, (df, cols) in frames.items():
+        spark = df.sparkSession
+        cols = list(cols)
+        if not cols:
+            continue
+        names += [(table, c) for c in cols]
+        parts.append(
+            df.selectExpr(stack_expr([(sql_string(c), quote(c)) for c in cols], ("column_name", "category")))
+            .groupBy("column_name", "category")
+            .agg(F.count(F.lit(1)).alias("n_rows"))
+            .select(F.lit(table).alias("table_name"), "column_name", "category", "n_rows")
+        )
+    if not parts:
+        return spark.createDataFrame([], DICTIONARY_SCHEMA) if spark else None
+    counts = reduce(lambda a, b: a.unionByName(b), parts)
+    ranked = row_ranks(
+        counts.where(F.col("category").isNotNull()),
+        [F.asc("table_name"), F.asc("column_name"), F.desc("n_rows"), F.asc("category")],
+        out="__rank",
     )
-    ranked = counts.where(F.col("category").isNotNull()).withColumn(
-        "code",
-        (
-            F.row_number().over(
-                Window.partitionBy("column_name").orderBy(F.desc("n_rows"), F.asc("category"))
-            )
-            - 1
-        ).cast("int"),
+    firsts = ranked.groupBy("table_name", "column_name").agg(
+        F.min("__rank").alias("__first"), F.count(F.lit(1)).cast("int").alias("k")
     )
-    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
-    per_col = counts.groupBy("column_name").agg(
-        F.count_if(F.col("category").isNotNull()).cast("int").alias("k"),
-        F.coalesce(F.sum(F.when(F.col("category").isNull(), F.col("n_rows"))), F.lit(0))
-        .cast("bigint")
-        .alias("n_null"),
+    # One row per column: small by construction.
+    coded = ranked.join(F.broadcast(firsts), ["table_name", "column_name"]).select(
+        "table_name", "column_name", "category",
+        (F.col("__rank") - F.col("__first")).cast("int").alias("code"), "n_rows",
     )
-    null_rows = names.join(per_col, "column_name", "left").select(
-        "column_name",
-        F.lit(None).cast("string").alias("category"),
-        F.coalesce(F.col("k"), F.lit(0)).cast("int").alias("code"),
-        F.coalesce(F.col("n_null"), F.lit(0)).cast("bigint").alias("n_rows"),
+    nulls = counts.where(F.col("category").isNull()).select(
+        "table_name", "column_name", F.col("n_rows").alias("n_null")
     )
-    return ranked.select("column_name", "category", "code", "n_rows").unionByName(null_rows).select(
-        F.lit(table_name).alias("table_name"), "column_name", "category", "code", "n_rows"
+    all_cols = spark.createDataFrame(names, "table_name string, column_name string")
+    null_rows = (
+        all_cols.join(firsts, ["table_name", "column_name"], "left")
+        .join(nulls, ["table_name", "column_name"], "left")
+        .select(
+            "table_name", "column_name",
+            F.lit(None).cast("string").alias("category"),
+            F.coalesce(F.col("k"), F.lit(0)).cast("int").alias("code"),
+            F.coalesce(F.col("n_null"), F.lit(0)).cast("bigint").alias("n_rows"),
+        )
     )
+    return coded.unionByName(null_rows)
+
+
+def fit_dictionary(df: DataFrame, table_name: str, cols=None) -> DataFrame:
+    """The code dictionary of one table's string columns (see ``fit_dictionaries``)."""
+    cols = string_columns(df) if cols is None else list(cols)
+    if not cols:
+        return df.sparkSession.createDataFrame([], DICTIONARY_SCHEMA)
+    return fit_dictionaries({table_name: (df, cols)})
 
 
 @dataclass
@@ -214,9 +241,3 @@ def collect_dictionaries(codes: dict[str, "CategoryCodes"]) -> None:
         by_table.setdefault(r["table_name"], []).append(r)
     for name, c in codes.items():
         c.rows = by_table.get(name, [])
-
-
-def union_dictionaries(parts: list[DataFrame], spark: SparkSession) -> DataFrame:
-    if not parts:
-        return spark.createDataFrame([], DICTIONARY_SCHEMA)
-    return reduce(lambda a, b: a.unionByName(b), parts)

@@ -34,6 +34,4 @@ def row_ranks(df: DataFrame, order, out: str = "rank") -> DataFrame:
         F.broadcast(offsets), "__part"
     )
     cols = [c for c in df.columns]
-    return ranked.select(
-        (F.col("__offset") + F.col("__pos") + 1).cast("int").alias(out), *cols
-    )
+    return ranked.select((F.col("__offset") + F.col("__pos") + 1).alias(out), *cols)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.columns import missed_payment, string_columns, tag_shared_columns
-from featurelab.operators.encode import encode_long, union_dictionaries
+from featurelab.operators.encode import encode_long, fit_dictionaries
 from featurelab.operators.history import attach, combine_children, latest
 from featurelab.operators.impute import fill_values
 from featurelab.plans.recipe import (
@@ -60,8 +60,7 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code dictionaries of every string column that survives pruning, in the six pruned
     tables: ``table_name, column_name, category, code, n_rows`` (one null row per column)."""
     tables, _ = _pruned_tables(spark, data_dir)
-    codes = fit_codes(tables, Recipe(), collect=False)
-    return union_dictionaries([c.dictionary for c in codes.values()], spark)
+    return fit_dictionaries({n: (tables[n], string_columns(tables[n])) for n in PRUNED_TABLES})
 
 
 def application_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ from featurelab.functions.columns import (
     string_columns,
     tag_shared_columns,
 )
-from featurelab.operators.encode import CategoryCodes, collect_dictionaries
+from featurelab.operators.encode import CategoryCodes, collect_dictionaries, fit_dictionaries
 from featurelab.operators.history import combine_children, latest
 from featurelab.operators.impute import fill_values, impute
 from featurelab.operators.profile import sparse_report
@@ -116,10 +116,11 @@ def fit_codes(tables: dict[str, DataFrame], recipe: Recipe, collect: bool = True
     With ``collect`` the dictionaries of all tables are fetched in one job (when small enough
     to inline), ready for encoding; without it they stay distributed.
     """
+    cols = {n: string_columns(tables[n]) for n in PRUNED_TABLES if n in tables}
+    dictionary = fit_dictionaries({n: (tables[n], c) for n, c in cols.items()})
     codes = {
-        n: CategoryCodes.fit(tables[n], n, string_columns(tables[n]), recipe.code_suffix)
-        for n in PRUNED_TABLES
-        if n in tables
+        n: CategoryCodes(dictionary.where(F.col("table_name") == n), c, recipe.code_suffix)
+        for n, c in cols.items()
     }
     if collect:
         collect_dictionaries(codes)
