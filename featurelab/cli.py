@@ -6,8 +6,8 @@
 builds the feature table, rebalances it, writes it and reports row counts before and after.
 
 ``python -m featurelab.cli select --data DIR [--method simulated_annealing|hill_climb|baseline]
-[--metric f1|accuracy|num_wrong] [--seed 0]`` runs the selection stage (simulated annealing by
-default) and prints one row per classifier and the drop counts of the run.
+[--metric f1|accuracy|num_wrong] [--seed 0] [--log PATH]`` runs the selection stage (simulated
+annealing by default), prints one row per classifier and the drop counts of the log.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ def main(argv=None) -> None:
     s.add_argument("--method", choices=METHODS, default="simulated_annealing")
     s.add_argument("--metric", choices=("f1", "accuracy", "num_wrong"), default="f1")
     s.add_argument("--seed", type=int, default=0)
+    s.add_argument("--log", default=None, help="selection log to append to (default: one per run)")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
@@ -57,7 +58,7 @@ def main(argv=None) -> None:
             print(f"{name}: {counts}")
         print(f"written to {join(root, args.method)}")
         return
-    result, log_path = run_selection(spark, args.data, args.method, args.metric, args.seed)
+    result, log_path = run_selection(spark, args.data, args.method, args.metric, args.seed, args.log)
     result.show(truncate=False)
     if log_path:
         drop_counts(spark.read.parquet(log_path)).orderBy("times_dropped", ascending=False).show()

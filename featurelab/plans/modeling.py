@@ -252,16 +252,17 @@ def search(
         return list(pool.map(one, enumerate(classifiers)))
 
 
-def record_search(spark: SparkSession, results, root: str) -> tuple[DataFrame, str]:
-    """Write the trace table and append each classifier's dropped list to the selection log
-    under ``root``; returns the result rows and the log path."""
+def record_search(spark: SparkSession, results, root: str, log_path: str | None = None) -> tuple[DataFrame, str]:
+    """Write the trace table under ``root`` and append each classifier's dropped list to the
+    selection log (``log_path``, by default a log under ``root``); returns the result rows and
+    the log path."""
     trace = [
         (r.classifier, t.round, t.candidate, t.kept, float(t.score), t.temperature, t.accepted)
         for r in results
         for t in r.trace
     ]
     spark.createDataFrame(trace, TRACE_SCHEMA).coalesce(1).write.mode("append").parquet(join(root, "trace"))
-    log_path = join(root, "selection_log")
+    log_path = log_path or join(root, "selection_log")
     append_lines(spark, log_path, [format_names(r.dropped) for r in results])
     rows = [
         (r.classifier, r.metric, float(r.start_score), float(r.final_score), r.rounds, r.n_fits,
@@ -272,10 +273,19 @@ def record_search(spark: SparkSession, results, root: str) -> tuple[DataFrame, s
 
 
 def run_selection(
-    spark: SparkSession, data_dir: str, method: str = "simulated_annealing", metric: str = "f1", seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    method: str = "simulated_annealing",
+    metric: str = "f1",
+    seed: int = 0,
+    log_path: str | None = None,
 ) -> tuple[DataFrame, str]:
     """The selection stage: build features, split, rebalance, search five classifiers (or
-    score them on all features with ``method='baseline'``), record the outcome."""
+    score them on all features with ``method='baseline'``), record the outcome.
+
+    The dropped lists are appended to ``log_path`` when given, so several runs can share one
+    log; by default each run keeps its own log in its run folder.
+    """
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; choose one of {', '.join(METHODS)}")
     data, root = model_data(spark, data_dir, seed)
@@ -285,7 +295,7 @@ def run_selection(
         results = search(data, method, metric, seed)
     finally:
         data.release()
-    return record_search(spark, results, root)
+    return record_search(spark, results, root, log_path)
 
 
 def hill_climb_selection(spark: SparkSession, data_dir: str, metric: str = "f1", seed: int = 0) -> DataFrame:
