@@ -43,7 +43,8 @@ def main(argv=None) -> None:
     s.add_argument("--log", default=None, help="selection log to append to (default: one per run)")
     args = parser.parse_args(argv)
 
-    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
+    logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("featurelab").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("featurelab").getOrCreate()
     if args.command == "features":
         df = build_feature_table(spark, args.data)
