@@ -102,7 +102,7 @@ def rebalance_and_write(features: DataFrame, out_dir: str, method: str = "oversa
     else:
         raise ValueError(f"unknown sampling method {method!r}; use 'oversample' or 'undersample'")
     write_csv(out, out_dir)
-    back = read_csv(spark_of(features), out_dir, out.schema)
+    back = read_csv(features.sparkSession, out_dir, out.schema)
     counts = back.agg(F.count(F.lit(1))).first()[0]
     log.info(
         "%s: %d positive and %d negative rows before, %d rows after",
@@ -111,10 +111,6 @@ def rebalance_and_write(features: DataFrame, out_dir: str, method: str = "oversa
     return back
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def oversample_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with every defaulter repeated floor(negatives / positives) times,
     written for the selection stage; returns ``sk_id_curr, target`` of every emitted row."""

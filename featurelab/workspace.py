@@ -46,15 +46,6 @@ def join(base: str, *parts: str) -> str:
     return out
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):] if not path.startswith("file://") else path[len("file://"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -73,12 +64,4 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(jpath, True).close()
-
-
-__all__ = ["checkpoint_root", "run_dir", "join", "local_path", "exists", "list_dirs", "touch"]
+__all__ = ["checkpoint_root", "run_dir", "join", "exists", "list_dirs"]

@@ -322,3 +322,16 @@ def test_repeated_keys_counts_rows_and_distinct_rows(spark):
     df = spark.createDataFrame(rows, "loan long, m int, status string")
     got = sorted(tuple(r) for r in repeated_keys(df, "loan", "m").collect())
     assert got == [(1, 0, 3, 2)]
+
+
+def test_text_log_reads_one_row_per_line(spark, tmp_path):
+    from featurelab.sources.selection_log import read_log_text
+
+    # Made-up log text in the printed-list format, with a blank line and an empty list.
+    path = tmp_path / "log.txt"
+    path.write_text("['A', 'B']\n\n[]\n['A']\n")
+    lines = read_log_text(spark, str(path))
+    assert lines.count() == 4
+    numbered = lines.selectExpr("monotonically_increasing_id() AS line_no", "value")
+    got = {r["feature"]: r["times_dropped"] for r in drop_counts(numbered).collect()}
+    assert got == {"A": 2, "B": 1}
