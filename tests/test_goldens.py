@@ -335,3 +335,15 @@ def test_text_log_reads_one_row_per_line(spark, tmp_path):
     numbered = lines.selectExpr("monotonically_increasing_id() AS line_no", "value")
     got = {r["feature"]: r["times_dropped"] for r in drop_counts(numbered).collect()}
     assert got == {"A": 2, "B": 1}
+
+
+def test_large_dictionaries_encode_by_join(spark, monkeypatch):
+    import featurelab.operators.encode as encode
+
+    df = spark.createDataFrame([(1, "b", "x"), (2, "b", None), (3, "a", "y"), (4, None, "x")], "id int, s string, t string")
+    inline = CategoryCodes.fit(df, "t", ["s", "t"]).transform(df)
+    monkeypatch.setattr(encode, "MAX_INLINE_CATEGORIES", 1)
+    joined = CategoryCodes.fit(df, "t", ["s", "t"]).transform(df)
+    cols = ["id", "s_indexed", "t_indexed"]
+    assert sorted(tuple(r) for r in joined.select(*cols).collect()) == sorted(tuple(r) for r in inline.select(*cols).collect())
+    assert dict(joined.dtypes)["s_indexed"] == "int"
