@@ -56,6 +56,8 @@ def test_hill_climb_on_real_fits_obeys_laws(planted):
     assert res.final_score >= res.start_score
     if res.rounds > 1:
         assert res.final_score > res.start_score
+    # Without the planted signal nothing can be predicted, so the climb never drops it.
+    assert "signal" in res.kept
 
 
 def test_neighbour_scores_are_reproducible(planted):

@@ -146,3 +146,29 @@ def test_rebalanced_split_keeps_copies_in_train(spark):
     # A row with a null label stays in the test part and is dropped from the training part.
     tag = split(df.where("key = 5000"), "key", 0.2, seed=0).first()["split"]
     assert counts.get(5000, 0) == (1 if tag == "test" else 0)
+
+
+def test_keyed_results_do_not_depend_on_partitioning(spark):
+    from featurelab.operators.history import combine_children
+
+    rnd = random.Random(3)
+    # Made-up parent and child rows with hot keys, ties and nulls.
+    parent = spark.createDataFrame(
+        [(rnd.choice([1, 2, 3, None]), i, rnd.choice([1, 2, None]), rnd.random()) for i in range(60)],
+        "g int, l int, pi int, pd double",
+    )
+    child = spark.createDataFrame(
+        [(rnd.choice([0, 1, 2, 3, 4, 5, None]), rnd.choice([7, 8, None]), rnd.random()) for _ in range(300)],
+        "l int, ci int, cd double",
+    )
+
+    def run(p, c):
+        out = combine_children(p, {"c": c}, "l", "g").collect()
+        return sorted((r["g"] is None, r["g"] or 0, r["pi"], r["ci"], round(r["pd"], 9), round(r["cd"] or 0, 9)) for r in out)
+
+    a = run(parent.coalesce(1), child.coalesce(1))
+    b = run(parent.repartition(7), child.repartition(5, "l"))
+    assert a == b
+    la = sorted(map(tuple, latest(child.coalesce(1), "l", "ci").collect()), key=str)
+    lb = sorted(map(tuple, latest(child.repartition(9), "l", "ci").collect()), key=str)
+    assert la == lb
