@@ -242,7 +242,7 @@ def search(
 
     def one(args):
         pos, name = args
-        scorer = Scorer(data.features, metric, data, make_classifier(name, seed))
+        scorer = Scorer(data.features, metric, data, make_classifier(name, seed), label=name)
         sub_seed = seed * 1000 + pos
         if method == "hill_climb":
             return hill_climb(scorer, name, sub_seed)
