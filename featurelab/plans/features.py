@@ -548,16 +548,18 @@ def feature_table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, FEATURE_COLUMNS_SCHEMA)
 
 
-def write_feature_table(spark: SparkSession, data_dir: str, out_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
-    """Build the feature table, write it as a headered CSV folder (replacing any earlier one)
-    and return it read back from that folder with its known schema."""
+def write_feature_table(
+    spark: SparkSession, data_dir: str, out_dir: str, recipe: Recipe = Recipe(), mode: str = "errorifexists"
+) -> DataFrame:
+    """Build the feature table, write it as a headered CSV folder and return it read back from
+    that folder with its known schema. ``mode="overwrite"`` replaces an earlier folder."""
     df = feature_table(spark, data_dir, recipe)
-    write_csv(df, out_dir)
+    write_csv(df, out_dir, mode)
     return read_csv(spark, out_dir, df.schema)
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven credit tables to one numeric, null-free feature row per applicant, written as a
     headered CSV folder under the session's checkpoint folder for the sampling stage."""
-    return write_feature_table(spark, data_dir, join(run_dir(spark, "features"), "table"))
+    return write_feature_table(spark, data_dir, join(run_dir(spark, "features"), "table"), mode="overwrite")
 

@@ -93,7 +93,7 @@ def model_data(spark: SparkSession, data_dir: str, seed: int = 0) -> tuple[Model
     Returns the model data and the run folder holding the written tables.
     """
     root = run_dir(spark, "selection")
-    features = write_feature_table(spark, data_dir, join(root, "features"))
+    features = write_feature_table(spark, data_dir, join(root, "features"), mode="overwrite")
     return prepare(features, APPLICANT_KEY, LABEL, seed), root
 
 
@@ -104,7 +104,7 @@ def predictions(spark: SparkSession, data_dir: str, classifier: str, seed: int =
     path = join(root, f"predictions_{classifier}")
     try:
         # The predictions are written once so the cached inputs can be released.
-        fit_predict(make_classifier(classifier, seed), data).write.mode("overwrite").parquet(path)
+        fit_predict(make_classifier(classifier, seed), data).write.parquet(path)
     finally:
         data.release()
     return spark.read.parquet(path)

@@ -312,17 +312,17 @@ INPUT_SCHEMA_CHECK_SQL = _schema_sql()
 # ---------------------------------------------------------------- CSV round trip
 
 
-def csv_round_trip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a headered CSV folder (replacing it) and read it back with inferred
-    types. Nulls and text, including blanks, commas, quotes and case, come back exactly."""
-    write_csv(df, path)
+def csv_round_trip(spark: SparkSession, df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as a headered CSV folder and read it back with inferred types. Nulls and
+    text, including blanks, commas, quotes and case, come back exactly."""
+    write_csv(df, path, mode)
     return read_csv(spark, path)
 
 
 def csv_round_trip_bureau(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bureau table after a write to and a read from a headered CSV folder."""
     path = join(run_dir(spark, "csv-round-trip"), BUREAU)
-    return csv_round_trip(spark, read_table(spark, data_dir, BUREAU), path)
+    return csv_round_trip(spark, read_table(spark, data_dir, BUREAU), path, mode="overwrite")
 
 
 CSV_ROUND_TRIP_BUREAU_SQL = """

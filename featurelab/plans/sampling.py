@@ -88,12 +88,15 @@ REBALANCED_TRAINING_SPLIT_SQL = _replicated_sql(
 
 def _features_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "sampling")
-    return write_feature_table(spark, data_dir, join(root, "features")), root
+    return write_feature_table(spark, data_dir, join(root, "features"), mode="overwrite"), root
 
 
-def rebalance_and_write(features: DataFrame, out_dir: str, method: str = "oversample", seed: int = 0) -> DataFrame:
-    """Rebalance a feature table, write it as a headered CSV folder (replacing any earlier one)
-    and return it read back. Row counts before and after are logged."""
+def rebalance_and_write(
+    features: DataFrame, out_dir: str, method: str = "oversample", seed: int = 0, mode: str = "errorifexists"
+) -> DataFrame:
+    """Rebalance a feature table, write it as a headered CSV folder and return it read back.
+    ``mode="overwrite"`` replaces an earlier folder whole, so a rerun after a stop leaves no
+    mixture of old and new rows. Row counts before and after are logged."""
     b = balance_of(features, LABEL).check()
     if method == "oversample":
         out = oversample(features, LABEL, b)
@@ -101,7 +104,7 @@ def rebalance_and_write(features: DataFrame, out_dir: str, method: str = "oversa
         out = undersample(features, LABEL, APPLICANT_KEY, seed, b)
     else:
         raise ValueError(f"unknown sampling method {method!r}; use 'oversample' or 'undersample'")
-    write_csv(out, out_dir)
+    write_csv(out, out_dir, mode)
     back = read_csv(features.sparkSession, out_dir, out.schema)
     counts = back.agg(F.count(F.lit(1))).first()[0]
     log.info(
@@ -115,7 +118,7 @@ def oversample_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with every defaulter repeated floor(negatives / positives) times,
     written for the selection stage; returns ``sk_id_curr, target`` of every emitted row."""
     features, root = _features_folder(spark, data_dir)
-    out = rebalance_and_write(features, join(root, "oversampled"), "oversample")
+    out = rebalance_and_write(features, join(root, "oversampled"), "oversample", mode="overwrite")
     return out.select(APPLICANT_KEY, LABEL)
 
 
@@ -128,7 +131,7 @@ def undersample_feature_table(spark: SparkSession, data_dir: str, seed: int = 0)
     """The feature table with all defaulters and a seeded share of the others, written for the
     selection stage; returns ``sk_id_curr, target`` of the kept rows."""
     features, root = _features_folder(spark, data_dir)
-    out = rebalance_and_write(features, join(root, "undersampled"), "undersample", seed)
+    out = rebalance_and_write(features, join(root, "undersampled"), "undersample", seed, mode="overwrite")
     return out.select(APPLICANT_KEY, LABEL)
 
 

@@ -31,8 +31,9 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a headered CSV folder; by default any earlier folder at ``path`` is replaced."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a headered CSV folder. An existing folder is an error unless ``mode`` says
+    otherwise; ``"overwrite"`` replaces it whole, so pass it only for folders the job owns."""
     df.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
 
 

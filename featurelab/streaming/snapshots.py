@@ -1,10 +1,11 @@
 """A keyed result table updated once per micro-batch and safe to replay.
 
-Each micro-batch writes a complete new version of the table, ``v=<batch id>``, built from the
-newest version older than the batch and the batch's per-key updates. A batch that is
-processed again after a failure (Structured Streaming replays the same batch id with the same
-input) rebuilds and overwrites its own version from the same predecessor, so no row is counted
-twice or lost. Readers take the newest version whose write committed (Spark writes
+Each micro-batch writes a complete new version of the table, ``v=<batch id>-<attempt>``, built
+from the newest committed version older than the batch and the batch's per-key updates. A
+batch that is processed again after a failure (Structured Streaming replays the same batch id
+with the same input) writes a fresh attempt from the same predecessor, so every committed
+attempt of a batch holds the same rows and no row is counted twice or lost; nothing already
+written is deleted. Readers take the newest batch with a committed attempt (Spark writes
 ``_SUCCESS`` last). A key's row is replaced as a whole when it is updated.
 
 Each version reads and rewrites the whole table, which suits results with one row per loan
@@ -14,6 +15,7 @@ written per large micro-batch; a table format with ``MERGE`` support can take th
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,17 +34,18 @@ class KeyedSnapshots:
         self.key = key
         self.schema = schema
 
-    def _versions(self) -> list[int]:
+    def _versions(self) -> list[tuple[int, str]]:
+        """Committed versions as ``(batch id, folder name)``, oldest first."""
         out = []
         for name in list_dirs(self.spark, self.path):
             if name.startswith(_PREFIX) and exists(self.spark, join(self.path, name, "_SUCCESS")):
-                out.append(int(name[len(_PREFIX):]))
+                out.append((int(name[len(_PREFIX):].split("-")[0]), name))
         return sorted(out)
 
-    def _read_version(self, version: int | None) -> DataFrame:
+    def _read_version(self, version: tuple[int, str] | None) -> DataFrame:
         if version is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(join(self.path, f"{_PREFIX}{version:012d}"))
+        return self.spark.read.schema(self.schema).parquet(join(self.path, version[1]))
 
     def read(self) -> DataFrame:
         """The newest committed version (empty before the first batch)."""
@@ -56,7 +59,7 @@ class KeyedSnapshots:
         ``combine`` receives ``updates`` left-joined to the old rows, with old columns prefixed
         ``old_`` and new ones prefixed ``new_``, and returns rows in the table's schema.
         """
-        older = [v for v in self._versions() if v < batch_id]
+        older = [v for v in self._versions() if v[0] < batch_id]
         previous = self._read_version(older[-1] if older else None)
         value_cols = [f.name for f in self.schema.fields if f.name != self.key]
         new = updates.select(self.key, *[F.col(c).alias("new_" + c) for c in value_cols])
@@ -64,4 +67,4 @@ class KeyedSnapshots:
         changed = combine(new.join(old, self.key, "left"))
         unchanged = previous.join(updates.select(self.key), self.key, "left_anti")
         out = unchanged.unionByName(changed.select(*self.schema.fieldNames()))
-        out.write.mode("overwrite").parquet(join(self.path, f"{_PREFIX}{batch_id:012d}"))
+        out.write.parquet(join(self.path, f"{_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:12]}"))

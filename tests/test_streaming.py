@@ -84,3 +84,17 @@ def test_latest_streams_ignore_arrival_order(spark):
         base = spark.read.parquet(os.path.join(SOURCE, f"{table}.parquet"))
         keys = base.where(F.col(key).isNotNull() & F.col("months_balance").isNotNull()).select(key).distinct().count()
         assert len(one) == keys
+
+
+def test_replayed_batch_counts_once(spark):
+    from featurelab.streaming.jobs import MISSED_SCHEMA, add_counts
+    from featurelab.streaming.snapshots import KeyedSnapshots
+
+    table = KeyedSnapshots(spark, tempfile.mkdtemp(prefix="snap-test-"), "sk_id_prev", MISSED_SCHEMA)
+    first = spark.createDataFrame([(1, 1, 2), (2, 0, 1)], MISSED_SCHEMA)
+    second = spark.createDataFrame([(1, 2, 3), (3, 1, 1)], MISSED_SCHEMA)
+    table.upsert(first, 0, add_counts)
+    table.upsert(second, 1, add_counts)
+    # Batch 1 runs again after a failure: a second attempt from the same predecessor.
+    table.upsert(second, 1, add_counts)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 3, 5), (2, 0, 1), (3, 1, 1)]
