@@ -523,7 +523,7 @@ def feature_table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     label, code, applicant or joined) and ``fill_rule`` (null for the key and the label).
 
     Which columns exist depends on the data (pruning and dictionaries are fitted on the whole
-    tables), so this is the table's contract for the stages that read it.
+    tables), so this is what the stages reading the table can rely on.
     """
     from featurelab.operators.impute import fill_rules
 
