@@ -87,12 +87,13 @@ PREDICTION_METRICS_BY_CONTRACT_TYPE_SQL = _metrics_sql("name_contract_type")
 # ---------------------------------------------------------------- model data
 
 
-def model_data(spark: SparkSession, data_dir: str, seed: int = 0) -> tuple[ModelData, str]:
+def model_data(spark: SparkSession, data_dir: str, seed: int = 0, root: str | None = None) -> tuple[ModelData, str]:
     """Build and write the feature table, then split, rebalance and cache it for fitting.
 
-    Returns the model data and the run folder holding the written tables.
+    Returns the model data and the run folder holding the written tables (a new one unless
+    ``root`` is given).
     """
-    root = run_dir(spark, "selection")
+    root = root or run_dir(spark, "selection")
     features = write_feature_table(spark, data_dir, join(root, "features"), mode="overwrite")
     return prepare(features, APPLICANT_KEY, LABEL, seed), root
 
@@ -279,6 +280,7 @@ def run_selection(
     metric: str = "f1",
     seed: int = 0,
     log_path: str | None = None,
+    root: str | None = None,
 ) -> tuple[DataFrame, str]:
     """The selection stage: build features, split, rebalance, search five classifiers (or
     score them on all features with ``method='baseline'``), record the outcome.
@@ -288,7 +290,7 @@ def run_selection(
     """
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; choose one of {', '.join(METHODS)}")
-    data, root = model_data(spark, data_dir, seed)
+    data, root = model_data(spark, data_dir, seed, root)
     try:
         if method == "baseline":
             return spark.createDataFrame(baseline_scores(data, seed), BASELINE_SCHEMA), ""
@@ -310,6 +312,15 @@ def annealing_selection(spark: SparkSession, data_dir: str, metric: str = "f1",
     return out
 
 
+def search_trace(spark: SparkSession, data_dir: str, metric: str = "f1", seed: int = 0) -> DataFrame:
+    """Every mask a hill-climbing sweep of the five classifiers scored, as written to its trace
+    table: ``classifier, round, candidate, mask`` (kept features), ``score``; round 0 is the
+    full feature set. Per classifier the row count equals its ``n_fits``."""
+    root = run_dir(spark, "selection")
+    run_selection(spark, data_dir, "hill_climb", metric, seed, root=root)
+    return spark.read.parquet(join(root, "trace")).select("classifier", "round", "candidate", "mask", "score")
+
+
 def end_to_end_selection(spark: SparkSession, data_dir: str, metric: str = "f1", seed: int = 0) -> DataFrame:
     """The whole chain, ending in how often each feature was dropped by this run's searches:
     ``feature, times_dropped``."""
