@@ -1,5 +1,8 @@
 """Command-line entry point, one command per stage.
 
+``python -m featurelab.cli import-csv --csv DIR --out DIR`` turns headered CSV tables into the
+Parquet layout the jobs read.
+
 ``python -m featurelab.cli features --data DIR`` builds and writes the feature table.
 
 ``python -m featurelab.cli sample --data DIR [--method oversample|undersample] [--seed 0]``
@@ -22,13 +25,16 @@ from featurelab.plans.features import build_feature_table, write_feature_table
 from featurelab.plans.modeling import METHODS, run_selection
 from featurelab.plans.sampling import rebalance_and_write
 from featurelab.plans.selection_log import drop_counts
-from featurelab.sources.tables import LABEL
+from featurelab.sources.tables import LABEL, import_csv_tables
 from featurelab.workspace import join, run_dir
 
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="featurelab")
     sub = parser.add_subparsers(dest="command", required=True)
+    i = sub.add_parser("import-csv", help="convert headered CSV tables to the Parquet layout")
+    i.add_argument("--csv", required=True)
+    i.add_argument("--out", required=True)
     f = sub.add_parser("features", help="build and write the feature table")
     f.add_argument("--data", required=True)
     r = sub.add_parser("sample", help="rebalance the feature table and write it")
@@ -46,6 +52,10 @@ def main(argv=None) -> None:
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("featurelab").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("featurelab").getOrCreate()
+    if args.command == "import-csv":
+        for name, path in import_csv_tables(spark, args.csv, args.out).items():
+            print(f"{name}: {path}")
+        return
     if args.command == "features":
         df = build_feature_table(spark, args.data)
         print(f"{df.count()} rows, {len(df.columns)} columns")

@@ -69,3 +69,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, names=CREDIT_TABLES) -> dict[str, DataFrame]:
     """Several tables of a data folder, by name."""
     return {n: read_table(spark, data_dir, n) for n in names}
+
+
+def import_csv_tables(
+    spark: SparkSession, csv_dir: str, out_dir: str, names=CREDIT_TABLES, mode: str = "errorifexists"
+) -> dict[str, str]:
+    """Turn headered CSV files ``<csv_dir>/<table>.csv`` into the Parquet layout the jobs read:
+    types are inferred, column names lower-cased, one ``<out_dir>/<table>.parquet`` folder per
+    table. Returns the written paths by table.
+    """
+    from featurelab.sources.csv import read_csv
+
+    out = {}
+    for name in names:
+        df = read_csv(spark, join(csv_dir, f"{name}.csv"))
+        df = df.toDF(*[c.lower() for c in df.columns])
+        path = table_path(out_dir, name)
+        df.write.mode(mode).parquet(path)
+        out[name] = path
+    return out

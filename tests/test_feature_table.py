@@ -54,3 +54,20 @@ def test_feature_table_columns_describe_the_table(spark):
     assert sources["months_balance_pos_cash"] == ("pos_cash_balance", "months_balance")
     assert sources["num_missed_payments"] == ("installments_payments", "num_missed_payments")
     assert sources["flag_documents"][0] == "application_train"
+
+
+def test_csv_tables_import_to_the_job_layout(spark, tmp_path):
+    from featurelab.plans.features import applicant_latest_loan_summary
+    from featurelab.sources.csv import write_csv
+    from featurelab.sources.tables import import_csv_tables
+
+    names = ("application_train", "previous_application", "installments_payments")
+    csv_dir, out_dir = str(tmp_path / "csv"), str(tmp_path / "parquet")
+    for name in names:
+        df = spark.read.parquet(data_dir("sf0.001") + f"/{name}.parquet")
+        # Upper-case headers, as such tables are often delivered.
+        write_csv(df.toDF(*[c.upper() for c in df.columns]), f"{csv_dir}/{name}.csv")
+    import_csv_tables(spark, csv_dir, out_dir, names)
+    got = sorted(tuple(r) for r in applicant_latest_loan_summary(spark, out_dir).collect())
+    want = sorted(tuple(r) for r in applicant_latest_loan_summary(spark, data_dir("sf0.001")).collect())
+    assert got == want
