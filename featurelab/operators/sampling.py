@@ -34,7 +34,8 @@ def class_balance(df: DataFrame, label: str) -> DataFrame:
     c = class_counts(df, label)
     ratio = F.try_divide(F.col("n_negative").cast("double"), F.col("n_positive").cast("double"))
     factor = F.when(
-        F.col("n_positive") > 0, F.floor(F.col("n_negative") / F.col("n_positive")).cast("int")
+        F.col("n_positive") > 0,
+        F.floor(F.try_divide(F.col("n_negative"), F.col("n_positive"))).cast("int"),
     )
     return c.select(
         "n_rows", "n_positive", "n_negative", "n_other",
@@ -58,11 +59,6 @@ class Balance:
         small, large = sorted((self.positives, self.negatives))
         return large // small
 
-    @property
-    def keep_fraction(self) -> float:
-        small, large = sorted((self.positives, self.negatives))
-        return small / large
-
     def check(self) -> "Balance":
         if self.positives == 0 or self.negatives == 0:
             raise ValueError(
@@ -92,12 +88,13 @@ def oversample(df: DataFrame, label: str, balance: Balance | None = None) -> Dat
 
 
 def undersample(df: DataFrame, label: str, key: str, seed: int = 0, balance: Balance | None = None) -> DataFrame:
-    """Keep every minority row and each majority row with probability minority / majority,
-    decided by a seeded hash of ``key``; other labels go. Fails when a class is empty."""
+    """Keep every positive row and each negative row with probability positives / negatives
+    (so all of them when positives are the majority), decided by a seeded hash of ``key``;
+    other labels go. Fails when a class is empty."""
     b = (balance or balance_of(df, label)).check()
     y = F.col(label)
     u = seeded_uniform(seed, UNDERSAMPLE_SALT, key)
-    keep = (y == b.minority) | ((y == 1 - b.minority) & (u < F.lit(b.keep_fraction)))
+    keep = (y == 1) | ((y == 0) & (u < F.lit(b.positives / b.negatives)))
     return df.where(keep)
 
 

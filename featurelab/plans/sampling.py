@@ -139,11 +139,9 @@ def _undersample_sql(seed: int = 0) -> str:
     u = seeded_uniform_sql(seed, UNDERSAMPLE_SALT, "sk_id_curr")
     p = "(SELECT COUNT(*) FROM application_train WHERE target = 1)"
     n = "(SELECT COUNT(*) FROM application_train WHERE target = 0)"
-    minority = f"(CASE WHEN {p} <= {n} THEN 1 ELSE 0 END)"
-    frac = f"(LEAST({p}, {n})::DOUBLE / GREATEST({p}, {n}))"
     return f"""
 SELECT sk_id_curr, target FROM application_train
-WHERE target = {minority} OR (target = 1 - {minority} AND {u} < {frac})"""
+WHERE target = 1 OR (target = 0 AND {u} < {p}::DOUBLE / {n})"""
 
 
 UNDERSAMPLE_FEATURE_TABLE_SQL = _undersample_sql()

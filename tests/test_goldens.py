@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -347,3 +349,26 @@ def test_large_dictionaries_encode_by_join(spark, monkeypatch):
     cols = ["id", "s_indexed", "t_indexed"]
     assert sorted(tuple(r) for r in joined.select(*cols).collect()) == sorted(tuple(r) for r in inline.select(*cols).collect())
     assert dict(joined.dtypes)["s_indexed"] == "int"
+
+
+def test_undersample_keeps_every_positive(spark):
+    from featurelab.operators.sampling import undersample
+
+    rows = [(i, 1) for i in range(40)] + [(100 + i, 0) for i in range(400)] + [(999, None)]
+    df = spark.createDataFrame(rows, "id long, y int")
+    out = undersample(df, "y", "id", seed=0).collect()
+    kept = Counter(r["y"] for r in out)
+    assert kept[1] == 40 and None not in kept
+    assert abs(kept[0] - 40) <= 5 * (40 * (1 - 40 / 400)) ** 0.5
+    # With more positives than negatives every row of both classes stays.
+    many = spark.createDataFrame([(i, 1) for i in range(30)] + [(100 + i, 0) for i in range(10)], "id long, y int")
+    assert undersample(many, "y", "id").count() == 40
+
+
+def test_class_balance_without_positives(spark):
+    from featurelab.operators.sampling import class_balance
+
+    df = spark.createDataFrame([(1, 0), (2, 0), (3, None), (4, 2)], "id int, y int")
+    r = class_balance(df, "y").first()
+    assert (r["n_rows"], r["n_positive"], r["n_negative"], r["n_other"]) == (4, 0, 2, 2)
+    assert r["negatives_per_positive"] is None and r["oversample_factor"] is None

@@ -172,3 +172,50 @@ def test_keyed_results_do_not_depend_on_partitioning(spark):
     la = sorted(map(tuple, latest(child.coalesce(1), "l", "ci").collect()), key=str)
     lb = sorted(map(tuple, latest(child.repartition(9), "l", "ci").collect()), key=str)
     assert la == lb
+
+
+def test_seeded_uniform_agrees_with_sql(spark):
+    import duckdb
+
+    from featurelab.functions.random import seeded_uniform, seeded_uniform_sql
+
+    keys = [0, 1, 42, 99999, 2**31 + 7, 2**40 + 3, -5]
+    for seed in (0, 1, 17):
+        df = spark.createDataFrame([(k,) for k in keys], "k long")
+        got = {r["k"]: r["u"] for r in df.select("k", seeded_uniform(seed, "split", "k").alias("u")).collect()}
+        con = duckdb.connect()
+        con.execute("CREATE TABLE t(k BIGINT)")
+        con.executemany("INSERT INTO t VALUES (?)", [(k,) for k in keys])
+        want = dict(con.execute(f"SELECT k, {seeded_uniform_sql(seed, 'split', 'k')} FROM t").fetchall())
+        assert got == want
+        assert all(0.0 <= u < 1.0 for u in got.values())
+
+
+def test_combine_children_on_several_random_layouts(spark):
+    for seed in range(4):
+        rnd = random.Random(100 + seed)
+        links = list(range(10, 18))
+        rnd.shuffle(links)
+        parent = [
+            {"g": rnd.choice([1, 2, 3]), "l": links[i] if i < len(links) else None,
+             "pi": rnd.choice([1, 2, 3, None]), "pd": rnd.choice([0.5, 2.5, 7.0, None])}
+            for i in range(rnd.randint(3, 10))
+        ]
+        a_rows = [{"l": rnd.choice(links + [99]), "ai": rnd.choice([0, 1, 2, None]), "ad": rnd.choice([1.0, 3.0, None])}
+                  for _ in range(rnd.randint(0, 25))]
+        b_rows = [{"l": rnd.choice(links), "bi": rnd.choice([5, 6, None])} for _ in range(rnd.randint(0, 12))]
+        pdf = spark.createDataFrame([(p["g"], p["l"], p["pi"], p["pd"]) for p in parent], "g int, l int, pi int, pd double")
+        adf = spark.createDataFrame([(r["l"], r["ai"], r["ad"]) for r in a_rows], "l int, ai int, ad double")
+        bdf = spark.createDataFrame([(r["l"], r["bi"]) for r in b_rows], "l int, bi int")
+        got = {r["g"]: r.asDict() for r in combine_children(pdf, {"a": adf, "b": bdf}, "l", "g").collect()}
+        combos = _brute_combine(parent, {"a": (["ai", "ad"], a_rows), "b": (["bi"], b_rows)}, "l", "g")
+        assert set(got) == set(combos)
+        for g, rows in combos.items():
+            for c in ("pi", "ai", "bi"):
+                vals = [r[c] for r in rows if r[c] is not None]
+                cnt = Counter(vals)
+                assert got[g][c] == (None if not vals else min(cnt, key=lambda v: (-cnt[v], v))), (seed, g, c)
+            for c in ("pd", "ad"):
+                vals = [r[c] for r in rows if r[c] is not None]
+                want = None if not vals else sum(vals) / len(vals)
+                assert (got[g][c] is None and want is None) or abs(got[g][c] - want) < 1e-9, (seed, g, c)
