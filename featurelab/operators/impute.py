@@ -15,7 +15,6 @@ without any non-null value falls back to 0. NaN values are filled like nulls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from featurelab.functions.columns import is_integral, quote, sql_string, stack_expr
