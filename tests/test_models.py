@@ -89,3 +89,22 @@ def test_recorded_search_feeds_the_drop_counts(spark, planted, tmp_path):
     # A second run appends a line rather than replacing the log.
     record_search(spark, results, root)
     assert spark.read.parquet(log_path).count() == 2
+
+
+def test_model_jobs_obey_their_laws(spark):
+    from conftest import data_dir
+    from featurelab.plans.modeling import baseline_classifier_scores, decision_tree_predictions
+    from featurelab.plans.sampling import train_test_split
+
+    folder = data_dir("sf0.001")
+    scores = baseline_classifier_scores(spark, folder).collect()
+    assert [r["classifier"] for r in scores] == list(CLASSIFIERS)
+    assert len({r["n_test"] for r in scores}) == 1
+    for r in scores:
+        assert r["tp"] + r["tn"] + r["fp"] + r["fn"] == r["n_test"]
+        assert 0.0 <= r["accuracy"] <= 1.0 and 0.0 <= r["f1"] <= 1.0
+    preds = decision_tree_predictions(spark, folder).collect()
+    test_keys = {r["sk_id_curr"] for r in train_test_split(spark, folder).where("split = 'test'").collect()}
+    assert sorted(r["sk_id_curr"] for r in preds) == sorted(test_keys)
+    assert len(preds) == scores[0]["n_test"]
+    assert {r["prediction"] for r in preds} <= {0, 1}
