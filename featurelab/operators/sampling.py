@@ -98,15 +98,26 @@ def undersample(df: DataFrame, label: str, key: str, seed: int = 0, balance: Bal
     return df.where(keep)
 
 
-def split_column(key: str, test_fraction: float = 0.2, seed: int = 0):
-    """'test' with probability ``test_fraction`` by a seeded hash of the key, else 'train'."""
+def split_column(key: str, test_fraction: float = 0.2, seed: int = 0, holdout_fraction: float = 0.0):
+    """'test' with probability ``test_fraction`` by a seeded hash of the key, else 'train'.
+
+    With ``holdout_fraction`` a third part, 'holdout', takes the next share of the hash range:
+    rows a search never sees, for reporting the chosen subset's score. 'test' rows are the same
+    with or without it.
+    """
     u = seeded_uniform(seed, SPLIT_SALT, key)
-    return F.when(u < F.lit(test_fraction), F.lit("test")).otherwise(F.lit("train"))
+    tagged = F.when(u < F.lit(test_fraction), F.lit("test"))
+    if holdout_fraction > 0:
+        tagged = tagged.when(u < F.lit(test_fraction + holdout_fraction), F.lit("holdout"))
+    return tagged.otherwise(F.lit("train"))
 
 
-def split(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int = 0, out: str = "split") -> DataFrame:
+def split(
+    df: DataFrame, key: str, test_fraction: float = 0.2, seed: int = 0, out: str = "split",
+    holdout_fraction: float = 0.0,
+) -> DataFrame:
     """Tag every row with its split."""
-    return df.withColumn(out, split_column(key, test_fraction, seed))
+    return df.withColumn(out, split_column(key, test_fraction, seed, holdout_fraction))
 
 
 def rebalanced_split(

@@ -219,3 +219,13 @@ def test_combine_children_on_several_random_layouts(spark):
                 vals = [r[c] for r in rows if r[c] is not None]
                 want = None if not vals else sum(vals) / len(vals)
                 assert (got[g][c] is None and want is None) or abs(got[g][c] - want) < 1e-9, (seed, g, c)
+
+
+def test_holdout_split_leaves_test_rows_alone(spark):
+    df = spark.range(3000).withColumnRenamed("id", "key")
+    two = {r["key"]: r["split"] for r in split(df, "key", 0.2, seed=2).collect()}
+    three = {r["key"]: r["split"] for r in split(df, "key", 0.2, seed=2, holdout_fraction=0.2).collect()}
+    assert {k for k, v in two.items() if v == "test"} == {k for k, v in three.items() if v == "test"}
+    n_hold = sum(v == "holdout" for v in three.values())
+    assert abs(n_hold - 600) <= 5 * (0.16 * 3000) ** 0.5
+    assert all(three[k] in ("train", "holdout") for k, v in two.items() if v == "train")
