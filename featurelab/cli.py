@@ -1,7 +1,7 @@
 """Command-line entry point, one command per stage.
 
-``python -m featurelab.cli import-csv --csv DIR --out DIR`` turns headered CSV tables into the
-Parquet layout the jobs read.
+``python -m featurelab.cli import-csv --csv DIR --out DIR [--tables a,b]`` turns headered CSV
+tables into the Parquet layout the jobs read.
 
 ``python -m featurelab.cli features --data DIR`` builds and writes the feature table.
 
@@ -25,7 +25,7 @@ from featurelab.plans.features import build_feature_table, write_feature_table
 from featurelab.plans.modeling import METHODS, run_selection
 from featurelab.plans.sampling import rebalance_and_write
 from featurelab.plans.selection_log import drop_counts
-from featurelab.sources.tables import LABEL, import_csv_tables
+from featurelab.sources.tables import CREDIT_TABLES, LABEL, import_csv_tables
 from featurelab.workspace import join, run_dir
 
 
@@ -35,6 +35,7 @@ def main(argv=None) -> None:
     i = sub.add_parser("import-csv", help="convert headered CSV tables to the Parquet layout")
     i.add_argument("--csv", required=True)
     i.add_argument("--out", required=True)
+    i.add_argument("--tables", default=",".join(CREDIT_TABLES), help="comma-separated table names")
     f = sub.add_parser("features", help="build and write the feature table")
     f.add_argument("--data", required=True)
     r = sub.add_parser("sample", help="rebalance the feature table and write it")
@@ -53,7 +54,8 @@ def main(argv=None) -> None:
     logging.getLogger("featurelab").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("featurelab").getOrCreate()
     if args.command == "import-csv":
-        for name, path in import_csv_tables(spark, args.csv, args.out).items():
+        names = [n.strip() for n in args.tables.split(",") if n.strip()]
+        for name, path in import_csv_tables(spark, args.csv, args.out, names).items():
             print(f"{name}: {path}")
         return
     if args.command == "features":
