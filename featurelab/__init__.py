@@ -8,6 +8,8 @@ The library is a set of ``DataFrame -> DataFrame`` operators built on Spark SQL
   imputation, rebalancing, splitting, classifiers, metrics and feature-subset searches.
 * ``featurelab.plans``     - the credit recipe and one job per report or feature table.
 * ``featurelab.streaming`` - incremental versions of the per-loan jobs over arriving rows.
+* ``featurelab.cli``       - the stages from the command line (import, features, sampling,
+  selection).
 
 The caller owns the ``SparkSession``; nothing runs at import time.
 """
