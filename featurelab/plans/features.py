@@ -7,6 +7,9 @@ them in DuckDB and compare.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +62,26 @@ def _pruned_tables(spark: SparkSession, data_dir: str, names=PRUNED_TABLES, reci
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code dictionaries of every string column that survives pruning, in the six pruned
     tables: ``table_name, column_name, category, code, n_rows`` (one null row per column)."""
-    tables, _ = _pruned_tables(spark, data_dir)
-    return fit_dictionaries({n: (tables[n], string_columns(tables[n])) for n in PRUNED_TABLES})
+    recipe = Recipe()
+    tables = drop_columns(read_tables(spark, data_dir, PRUNED_TABLES), recipe)
+    tables[APPLICATION] = document_total(tables[APPLICATION], recipe)
+    # A column's codes depend only on its own values, so pruning and numbering run at once and
+    # the dictionaries of pruned columns are filtered out afterwards.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pruning = pool.submit(prune_tables, tables, recipe)
+        fitting = pool.submit(
+            fit_dictionaries, {n: (tables[n], string_columns(tables[n])) for n in PRUNED_TABLES}
+        )
+        _, dropped = pruning.result()
+        dictionary = fitting.result()
+    gone = [(n, c) for n, cols in dropped.items() for c in cols]
+    if not gone:
+        return dictionary
+    pruned = reduce(
+        lambda a, b: a | b,
+        [(F.col("table_name") == n) & (F.col("column_name") == c) for n, c in gone],
+    )
+    return dictionary.where(~pruned)
 
 
 def application_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
