@@ -52,11 +52,19 @@ from featurelab.workspace import checkpoint_root, join, run_dir
 # ---------------------------------------------------------------- category codes
 
 
-def _pruned_tables(spark: SparkSession, data_dir: str, names=PRUNED_TABLES, recipe: Recipe = Recipe()):
+def _pruned_and_coded(spark: SparkSession, data_dir: str, names, collect: bool, recipe: Recipe = Recipe()):
+    """Pruned tables and their code dictionaries, from two concurrent jobs: a column's codes
+    depend only on its own values, so they are fitted on all string columns and then restricted
+    to the columns that survive pruning."""
     tables = drop_columns(read_tables(spark, data_dir, names), recipe)
     if APPLICATION in tables:
         tables[APPLICATION] = document_total(tables[APPLICATION], recipe)
-    return prune_tables(tables, recipe)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pruning = pool.submit(prune_tables, tables, recipe)
+        fitting = pool.submit(fit_codes, tables, recipe, collect)
+        pruned, _ = pruning.result()
+        codes = {n: c.restrict(pruned[n].columns) for n, c in fitting.result().items()}
+    return pruned, codes
 
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +95,9 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def application_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every applicant's code for every surviving string column: ``sk_id_curr, column_name,
     code``. The dictionary is small and joins by a broadcast Spark picks at run time."""
-    tables, _ = _pruned_tables(spark, data_dir, (APPLICATION,))
+    tables, codes = _pruned_and_coded(spark, data_dir, (APPLICATION,), collect=False)
     app = tables[APPLICATION]
-    cols = string_columns(app)
-    codes = fit_codes({APPLICATION: app}, Recipe(), collect=False)[APPLICATION]
-    return encode_long(app, codes.dictionary, [APPLICANT_KEY], cols)
+    return encode_long(app, codes[APPLICATION].dictionary, [APPLICANT_KEY], string_columns(app))
 
 
 def application_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +105,8 @@ def application_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Codes get their largest value present, integral columns their mode, others their mean.
     """
-    recipe = Recipe()
-    tables, _ = _pruned_tables(spark, data_dir, (APPLICATION,), recipe)
-    codes = fit_codes(tables, recipe)[APPLICATION]
+    tables, all_codes = _pruned_and_coded(spark, data_dir, (APPLICATION,), collect=True)
+    codes = all_codes[APPLICATION]
     app = codes.transform(tables[APPLICATION])
     entity = [c for c in app.columns if c not in (APPLICANT_KEY, LABEL)]
     return fill_values(app, APPLICANT_KEY, LABEL, codes.code_columns(), entity)
