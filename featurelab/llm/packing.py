@@ -28,8 +28,10 @@ END_ID = 1
 #: Pieces packed together; a shard leaves at most its last sequences underfull.
 SHARD_PIECES = 20_000
 #: Words whose ids a task remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_200_000
 CLOSING_MARKS = b".,!?:;|"
+#: How the tokenizer's vocabulary marks a token that ends a word.
+WORD_END = "</w>"
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -45,6 +47,17 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+
+    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of each word; words of letters alone are encoded as one text and parted at their ends."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(words):
+            return np.split(ids, ends[:-1])
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
 
     def _learn(self, words: set[bytes]) -> None:
         whole, parted = set(), []
@@ -55,9 +68,14 @@ class WordTokenizer:
                 whole.update(w for w in parted[-1][1:] if w not in self.known)
             else:
                 whole.add(word)
-        new = list(whole)
-        found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
+        texts = [w.decode() for w in whole]
+        letters = [t for t in texts if t.isalpha()]
+        if letters:
+            self.known.update((t.encode(), ids.tobytes()) for t, ids in zip(letters, self._encode_words(letters), strict=True))
+        for t in texts:
+            if not t.isalpha():
+                ids = self.tokenizer.encode(t, add_special_tokens=False).ids
+                self.known[t.encode()] = np.array(ids, "<u4").tobytes()
         self.known.update((word, self.known[stem] + self.known[marks]) for word, stem, marks in parted)
 
     def encode(self, text: bytes) -> bytes:
