@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.llm.segments import Segments, merged, minimiser_runs, without_repeats
 from featurelab.llm.storage import documents as read_documents
-from featurelab.llm.text import mix, runs_of, text_chunks, word_hashes, words
+from featurelab.llm.text import hashed_words, mix, runs_of, text_chunks, word_hashes, words
 
 WINDOW = 13
 #: Words that are hashed together to pick a window's bucket.
@@ -54,8 +54,7 @@ def _later_copies(s: Segments) -> np.ndarray:
     data = np.frombuffer(b" ".join(s.body), np.uint8)
     offsets = np.concatenate(([0], np.cumsum([len(b) + 1 for b in s.body])))
     offsets[-1] -= 1
-    starts, ends, first = words(data, offsets)
-    hashes = word_hashes(data, starts, ends)
+    hashes, first = hashed_words(data, offsets)
     owner = np.repeat(np.arange(len(s.windows)), s.windows)
     at = first[owner] + np.arange(len(owner)) - (np.cumsum(s.windows) - s.windows)[owner]
     key, check = runs_of(hashes, WINDOW)[at], runs_of(mix(~hashes), WINDOW)[at]

@@ -25,7 +25,7 @@ from featurelab.llm.storage import partitions, saved
 from featurelab.llm.text import sliding_min
 
 #: Bytes of segments that a task gathers before it sends them to their buckets.
-GATHERED_BYTES = 1 << 25
+GATHERED_BYTES = 1 << 23
 #: Buckets per shuffle partition: one is held in memory at a time.
 BUCKETS_PER_PARTITION = 4
 NO_ID = np.iinfo(np.int64).max

@@ -93,6 +93,20 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(sums * powers(_INVERSE, len(data))[starts])
 
 
+def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, text after text, and the index of each text's first.
+
+    Many texts are hashed piece by piece, so the working memory does not follow their total length.
+    """
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for first, last in chunks(offsets):
+        part = data[offsets[first] : offsets[last]]
+        starts, ends, begin = words(part, offsets[first : last + 1] - offsets[first])
+        hashes.append(word_hashes(part, starts, ends))
+        counts.append(np.diff(begin))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
+
+
 def runs_of(hashes: np.ndarray, k: int) -> np.ndarray:
     """A hash of every ``k`` consecutive items; one entry for each start."""
     n = len(hashes) - k + 1
