@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from featurelab.cli import main
 from featurelab.sources.csv import write_csv
 

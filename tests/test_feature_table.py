@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, odd_dir
+from table_checks import data_dir, odd_dir
 from featurelab.plans.features import build_feature_table, feature_fill_values, feature_table_columns
 
 

@@ -92,7 +92,7 @@ def test_recorded_search_feeds_the_drop_counts(spark, planted, tmp_path):
 
 
 def test_model_jobs_obey_their_laws(spark):
-    from conftest import data_dir
+    from table_checks import data_dir
     from featurelab.plans.modeling import baseline_classifier_scores, decision_tree_predictions
     from featurelab.plans.sampling import train_test_split
 

@@ -3,7 +3,7 @@ filters and column pruning reach the scan, and profiling is one aggregation per
 
 from __future__ import annotations
 
-from conftest import data_dir
+from table_checks import data_dir
 from featurelab.operators.profile import null_counts
 from featurelab.plans import features, quality
 

@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from featurelab.plans.features import missed_payment_counts
 from featurelab.streaming.jobs import (
     stream_latest_bureau_balance,
