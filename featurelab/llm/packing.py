@@ -27,6 +27,8 @@ CAPACITY = 4096
 END_ID = 1
 #: Pieces packed together; a shard leaves at most its last sequences underfull.
 SHARD_PIECES = 20_000
+#: Steps of the local search in a shard; it ends sooner when no fewer sequences are possible.
+SEARCH_STEPS = 5_000
 #: Words whose ids a task remembers; it starts anew beyond that.
 REMEMBERED_WORDS = 1_200_000
 CLOSING_MARKS = b".,!?:;|"
@@ -173,12 +175,15 @@ def pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
     fill = np.bincount(bins, sizes).astype(np.int64)
     fewest = -(-int(sizes.sum()) // capacity)
     stuck = np.zeros(len(fill), bool)
-    while np.count_nonzero(fill) > fewest:
+    for _ in range(SEARCH_STEPS):
         open_ = np.flatnonzero((fill > 0) & (fill < capacity) & ~stuck)
-        if not len(open_):
+        if np.count_nonzero(fill) <= fewest or not len(open_):
             break
         donor = open_[np.argmin(fill[open_])]
-        stuck[donor] = not _exchange(sizes, bins, fill, donor, capacity)
+        if _exchange(sizes, bins, fill, donor, capacity):
+            stuck[:] = False  # others may now have a use for the room that this made
+        else:
+            stuck[donor] = True
     return bins
 
 
