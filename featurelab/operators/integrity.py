@@ -43,23 +43,14 @@ def repeated_keys(df: DataFrame, loan_col: str, period_col: str) -> DataFrame:
     """``(loan_id, months_balance)`` pairs held by more than one row, with ``n_rows`` and
     ``n_distinct_rows`` (distinct whole rows among them, nulls equal). Null pairs are ignored.
 
-    Repeated pairs are found on the two key columns alone; only the rows of those pairs are
-    then grouped as whole rows, so the wide shuffle covers repeated rows, not the table.
+    Whole rows are counted first, then the counts of each pair are added up.
     """
     keyed = df.where(F.col(loan_col).isNotNull() & F.col(period_col).isNotNull())
-    pairs = (
-        keyed.groupBy(loan_col, period_col)
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .where(F.col("n_rows") > 1)
+    rows = keyed.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    pairs = rows.groupBy(loan_col, period_col).agg(
+        F.sum("__n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows")
     )
-    rows = keyed.join(pairs.select(loan_col, period_col), [loan_col, period_col], "left_semi")
-    distinct = (
-        rows.groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .groupBy(loan_col, period_col)
-        .agg(F.count(F.lit(1)).alias("n_distinct_rows"))
-    )
-    return pairs.join(distinct, [loan_col, period_col], "inner").select(
+    return pairs.where(F.col("n_rows") > 1).select(
         F.col(loan_col).cast("bigint").alias("loan_id"),
         F.col(period_col).alias("months_balance"),
         F.col("n_rows").cast("bigint").alias("n_rows"),

@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from featurelab.functions.columns import quote, sql_string, stack_expr, string_columns
 
@@ -113,47 +113,15 @@ def distinct_counts(df: DataFrame, table_name: str, cols=None, rsd: float | None
     )
 
 
-def _row_hash(df: DataFrame):
-    """A 64-bit hash of the whole row in which values equal under grouping hash alike: -0.0
-    and 0.0, and every NaN, are made one value first."""
-    parts = []
-    for f in df.schema.fields:
-        c = quote(f.name)
-        if isinstance(f.dataType, (DoubleType, FloatType)):
-            parts.append(f"IF(isnan({c}), CAST('NaN' AS DOUBLE), CAST({c} AS DOUBLE) + 0.0)")
-        else:
-            parts.append(c)
-    return F.expr(f"xxhash64({', '.join(parts)})")
-
-
 def copy_counts(df: DataFrame, table_name: str) -> DataFrame:
     """Row count, distinct whole rows (nulls equal) and extra copies, as one row.
 
-    Rows are first grouped by a 64-bit hash of the whole row, which moves a few bytes per row.
-    A row whose hash occurs once is distinct from every other row; only rows whose hash
-    repeats (exact copies and rare collisions) are then grouped on all columns, which keeps
-    the count exact while the wide shuffle covers only those rows.
+    Rows are grouped on all columns, which combines copies within each task before the shuffle.
     """
-    hashed = df.withColumn("__h", _row_hash(df))
-    per_hash = hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n"))
-    singles = per_hash.agg(
-        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.count_if(F.col("__n") == 1).alias("n_single"),
-        F.lit(0).cast("bigint").alias("n_multi"),
-    )
-    repeated = hashed.join(per_hash.where(F.col("__n") > 1).select("__h"), "__h", "left_semi").drop("__h")
-    multi = (
-        repeated.groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("__k"))
-        .agg(
-            F.lit(0).cast("bigint").alias("n_rows"),
-            F.lit(0).cast("bigint").alias("n_single"),
-            F.count(F.lit(1)).alias("n_multi"),
-        )
-    )
-    total = singles.unionByName(multi).agg(
-        F.sum("n_rows").cast("bigint").alias("n_rows"),
-        (F.sum("n_single") + F.sum("n_multi")).cast("bigint").alias("n_distinct_rows"),
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__k"))
+    total = rows.agg(
+        F.coalesce(F.sum("__k"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct_rows"),
     )
     return total.select(
         F.lit(table_name).alias("table_name"),

@@ -584,6 +584,11 @@ def write_feature_table(
     return read_csv(spark, out_dir, df.schema)
 
 
+def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
+    """A feature table that an earlier run wrote; its columns are all numeric."""
+    return read_csv(spark, path)
+
+
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven credit tables to one numeric, null-free feature row per applicant, written as a
     headered CSV folder under the session's checkpoint folder for the sampling stage."""

@@ -27,11 +27,11 @@ from pyspark.sql.types import (
 from featurelab.operators.metrics import binary_metrics, check_metric
 from featurelab.operators.models import CLASSIFIERS, ModelData, fit_predict, make_classifier, prepare
 from featurelab.operators.selection import Scorer, hill_climb, neighbour_scores, simulated_annealing
-from featurelab.plans.features import write_feature_table
+from featurelab.plans.features import read_feature_table, write_feature_table
 from featurelab.plans.selection_log import drop_counts
 from featurelab.sources.selection_log import append_lines, format_names
 from featurelab.sources.tables import APPLICANT_KEY, APPLICATION, LABEL, read_table
-from featurelab.workspace import join, run_dir
+from featurelab.workspace import join, run_dir, shared_root
 
 # ---------------------------------------------------------------- metrics of fixed predictions
 
@@ -87,14 +87,20 @@ PREDICTION_METRICS_BY_CONTRACT_TYPE_SQL = _metrics_sql("name_contract_type")
 # ---------------------------------------------------------------- model data
 
 
-def model_data(spark: SparkSession, data_dir: str, seed: int = 0, root: str | None = None) -> tuple[ModelData, str]:
-    """Build and write the feature table, then split, rebalance and cache it for fitting.
+def model_data(
+    spark: SparkSession, data_dir: str | None, seed: int = 0, root: str | None = None, features_path: str | None = None
+) -> tuple[ModelData, str]:
+    """Split, rebalance and cache the feature table for fitting: the one at ``features_path``, or
+    without it a new one, built from the tables and written.
 
     Returns the model data and the run folder holding the written tables (a new one unless
     ``root`` is given).
     """
     root = root or run_dir(spark, "selection")
-    features = write_feature_table(spark, data_dir, join(root, "features"), mode="overwrite")
+    if features_path:
+        features = read_feature_table(spark, features_path)
+    else:
+        features = write_feature_table(spark, data_dir, join(root, "features"), mode="overwrite")
     return prepare(features, APPLICANT_KEY, LABEL, seed), root
 
 
@@ -255,15 +261,15 @@ def search(
 
 def record_search(spark: SparkSession, results, root: str, log_path: str | None = None) -> tuple[DataFrame, str]:
     """Write the trace table under ``root`` and append each classifier's dropped list to the
-    selection log (``log_path``, by default a log under ``root``); returns the result rows and
-    the log path."""
+    selection log; returns the result rows and the log path. All runs share one log under the
+    checkpoint folder unless ``log_path`` names another."""
     trace = [
         (r.classifier, t.round, t.candidate, t.kept, float(t.score), t.temperature, t.accepted)
         for r in results
         for t in r.trace
     ]
     spark.createDataFrame(trace, TRACE_SCHEMA).coalesce(1).write.mode("append").parquet(join(root, "trace"))
-    log_path = log_path or join(root, "selection_log")
+    log_path = log_path or join(shared_root(spark), "featurelab", "selection_log")
     append_lines(spark, log_path, [format_names(r.dropped) for r in results])
     rows = [
         (r.classifier, r.metric, float(r.start_score), float(r.final_score), r.rounds, r.n_fits,
@@ -275,22 +281,23 @@ def record_search(spark: SparkSession, results, root: str, log_path: str | None
 
 def run_selection(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None,
     method: str = "simulated_annealing",
     metric: str = "f1",
     seed: int = 0,
     log_path: str | None = None,
     root: str | None = None,
+    features_path: str | None = None,
 ) -> tuple[DataFrame, str]:
     """The selection stage: build features, split, rebalance, search five classifiers (or
     score them on all features with ``method='baseline'``), record the outcome.
 
-    The dropped lists are appended to ``log_path`` when given, so several runs can share one
-    log; by default each run keeps its own log in its run folder.
+    Features are read from ``features_path`` when an earlier run wrote them there. The dropped
+    lists are appended to ``log_path``, or to the log that all runs share.
     """
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; choose one of {', '.join(METHODS)}")
-    data, root = model_data(spark, data_dir, seed, root)
+    data, root = model_data(spark, data_dir, seed, root, features_path)
     try:
         if method == "baseline":
             return spark.createDataFrame(baseline_scores(data, seed), BASELINE_SCHEMA), ""
@@ -321,8 +328,11 @@ def search_trace(spark: SparkSession, data_dir: str, metric: str = "f1", seed: i
     return spark.read.parquet(join(root, "trace")).select("classifier", "round", "candidate", "mask", "score")
 
 
-def end_to_end_selection(spark: SparkSession, data_dir: str, metric: str = "f1", seed: int = 0) -> DataFrame:
+def end_to_end_selection(
+    spark: SparkSession, data_dir: str, metric: str = "f1", seed: int = 0, method: str = "hill_climb"
+) -> DataFrame:
     """The whole chain, ending in how often each feature was dropped by this run's searches:
-    ``feature, times_dropped``."""
-    _, log_path = run_selection(spark, data_dir, "simulated_annealing", metric, seed)
+    ``feature, times_dropped``. The run keeps a log of its own for that."""
+    root = run_dir(spark, "selection")
+    _, log_path = run_selection(spark, data_dir, method, metric, seed, join(root, "selection_log"), root)
     return drop_counts(spark.read.parquet(log_path))

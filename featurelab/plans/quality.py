@@ -316,7 +316,7 @@ def csv_round_trip(spark: SparkSession, df: DataFrame, path: str, mode: str = "e
     """Write ``df`` as a headered CSV folder and read it back with inferred types. Nulls and
     text, including blanks, commas, quotes and case, come back exactly."""
     write_csv(df, path, mode)
-    return read_csv(spark, path)
+    return read_csv(spark, path, multi_line=True)
 
 
 def csv_round_trip_bureau(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir() or conf_dir
-    if sc.master.startswith("local"):
+    if sc.master == "local" or sc.master.startswith("local["):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="featurelab-"))
         return sc.getCheckpointDir()
     raise RuntimeError(
@@ -33,6 +33,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, the same for all sessions that set it."""
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, under the checkpoint root."""
     return join(checkpoint_root(spark), "featurelab", f"{name}-{uuid.uuid4().hex[:12]}")
@@ -64,4 +69,4 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
-__all__ = ["checkpoint_root", "run_dir", "join", "exists", "list_dirs"]
+__all__ = ["checkpoint_root", "shared_root", "run_dir", "join", "exists", "list_dirs"]

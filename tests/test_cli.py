@@ -22,3 +22,22 @@ def test_import_csv_command(spark, tmp_path, capsys):
 def test_unknown_method_is_rejected():
     with pytest.raises(SystemExit):
         main(["select", "--data", "/nowhere", "--method", "grid_search"])
+
+
+def test_stages_read_the_written_feature_table(spark, tmp_path, capsys):
+    features, log = str(tmp_path / "features"), str(tmp_path / "log")
+    main(["features", "--data", data_dir("sf0.001"), "--out", features])
+    main(["sample", "--features", features])
+    assert "after:" in capsys.readouterr().out
+    main(["select", "--features", features, "--method", "baseline", "--log", log])
+    assert "linear_svc" in capsys.readouterr().out
+
+
+def test_runs_append_to_one_log(spark, tmp_path):
+    from featurelab.operators.selection import SearchResult
+    from featurelab.plans.modeling import record_search
+
+    fields = dict.fromkeys(SearchResult.__dataclass_fields__, 0) | {"classifier": "logistic", "metric": "f1", "kept": ["a"], "dropped": ["b"], "trace": []}
+    for run in range(2):
+        _, log = record_search(spark, [SearchResult(**fields)] * 5, str(tmp_path / str(run)), str(tmp_path / "log"))
+    assert spark.read.parquet(log).count() == 10
