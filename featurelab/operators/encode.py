@@ -7,28 +7,24 @@ blank variants are separate categories.
 
 Fitting is one grouping per table over all its string columns at once (unpivoted to
 ``(column_name, category)`` and partially aggregated) and one distributed sort that numbers the
-categories, however many tables and columns there are. The dictionary has one row per
-category; encoding wide rows turns it into a map lookup inside generated code, guarded by a
-size check, and falls back to joins when the dictionary is too large to inline.
+categories, however many tables and columns there are. The dictionary has one row per category
+and is written once; encoding joins it column by column, and Spark picks each join from the
+size of the written files.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.functions.columns import quote, sql_string, stack_expr, string_columns
+from featurelab.workspace import saved
 
 DICTIONARY_SCHEMA = "table_name string, column_name string, category string, code int, n_rows bigint"
 
-# Largest dictionary (all columns of one table together) inlined as map literals. A literal
-# map is searched key by key, so bigger dictionaries are joined instead, which adaptive
-# execution turns into a broadcast hash join when the measured dictionary is small.
-MAX_INLINE_CATEGORIES = 2_000
-
 
 def fit_dictionaries(frames: dict) -> DataFrame:
     """Code dictionaries of several tables at once: ``frames`` maps a table name to
@@ -100,144 +96,54 @@ def fit_dictionary(df: DataFrame, table_name: str, cols=None) -> DataFrame:
     return fit_dictionaries({table_name: (df, cols)})
 
 
-@dataclass
+@dataclass(frozen=True)
 class CategoryCodes:
     """A fitted dictionary for some string columns of one table."""
 
     dictionary: DataFrame
     columns: list[str]
+    # Per column, the code of null and of values that the fitted table did not have.
+    missing: dict[str, int]
     suffix: str = "_indexed"
-    # The dictionary's ``(column_name, category, code)`` rows when already collected.
-    rows: list | None = None
 
     @classmethod
     def fit(cls, df: DataFrame, table_name: str = "t", cols=None, suffix: str = "_indexed") -> "CategoryCodes":
         cols = string_columns(df) if cols is None else list(cols)
-        return cls(fit_dictionary(df, table_name, cols), cols, suffix)
+        return cls.fit_tables({table_name: (df, cols)}, suffix)[table_name]
+
+    @classmethod
+    def fit_tables(cls, frames: dict, suffix: str = "_indexed") -> dict[str, "CategoryCodes"]:
+        """Codes of several tables, given as for ``fit_dictionaries``, from one written dictionary."""
+        if not any(cols for _, cols in frames.values()):
+            return {name: cls(None, [], {}, suffix) for name in frames}
+        dictionary = saved(fit_dictionaries(frames), "dictionary")
+        missing = {name: {} for name in frames}
+        # One row per column reaches the driver.
+        for r in dictionary.where("category IS NULL").collect():
+            missing[r["table_name"]][r["column_name"]] = r["code"]
+        return {
+            name: cls(dictionary.where(F.col("table_name") == name), list(cols), missing[name], suffix)
+            for name, (_, cols) in frames.items()
+        }
 
     def code_columns(self) -> list[str]:
         return [c + self.suffix for c in self.columns]
 
     def restrict(self, cols) -> "CategoryCodes":
         """The same codes for a subset of the columns."""
-        keep = [c for c in self.columns if c in set(cols)]
-        rows = None if self.rows is None else [r for r in self.rows if r["column_name"] in set(keep)]
-        return CategoryCodes(self.dictionary.where(F.col("column_name").isin(keep)), keep, self.suffix, rows)
+        return replace(self, columns=[c for c in self.columns if c in set(cols)])
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace each string column ``c`` by an int column ``c + suffix`` appended at the end."""
-        if not self.columns:
-            return df
-        rows = self.rows
-        if rows is None:
-            # One job reads at most one row past the inline limit, which bounds what the
-            # driver holds.
-            rows = (
-                self.dictionary.select("column_name", "category", "code")
-                .limit(MAX_INLINE_CATEGORIES + 1)
-                .collect()
-            )
-        if len(rows) <= MAX_INLINE_CATEGORIES:
-            return self._transform_inline(rows)(df)
-        return self._transform_by_join(df)
-
-    def _transform_inline(self, rows):
-        by_col: dict[str, dict] = {c: {} for c in self.columns}
-        null_code: dict[str, int] = {}
-        for r in rows:
-            if r["category"] is None:
-                null_code[r["column_name"]] = int(r["code"])
-            else:
-                by_col[r["column_name"]][r["category"]] = int(r["code"])
-
-        def apply(df: DataFrame) -> DataFrame:
-            keep = [quote(c) for c in df.columns if c not in self.columns]
-            exprs = []
-            for c in self.columns:
-                mapping = by_col.get(c, {})
-                k = null_code.get(c, len(mapping))
-                if mapping:
-                    entries = ", ".join(f"{sql_string(v)}, {code}" for v, code in mapping.items())
-                    code = f"coalesce(try_element_at(map({entries}), {quote(c)}), {k})"
-                else:
-                    code = str(k)
-                exprs.append(f"CAST({code} AS INT) AS {quote(c + self.suffix)}")
-            return df.selectExpr(*keep, *exprs)
-
-        return apply
-
-    def _transform_by_join(self, df: DataFrame) -> DataFrame:
-        # Only the null rows (one per column) reach the driver; categories stay distributed.
-        null_code = {
-            r["column_name"]: int(r["code"])
-            for r in self.dictionary.where(F.col("category").isNull()).select("column_name", "code").collect()
-        }
         out = df
-        for c in self.columns:
-            codes = self.dictionary.where(
-                (F.col("column_name") == c) & F.col("category").isNotNull()
-            ).select(F.col("category").alias(f"__v_{c}"), F.col("code").alias(f"__c_{c}"))
-            out = (
-                out.join(codes, out[c] == codes[f"__v_{c}"], "left")
-                .withColumn(
-                    c + self.suffix,
-                    F.coalesce(F.col(f"__c_{c}"), F.lit(null_code.get(c, 0))).cast("int"),
-                )
-                .drop(c, f"__v_{c}", f"__c_{c}")
-            )
-        return out
-
-
-def encode_long(df: DataFrame, dictionary: DataFrame, id_cols, cols) -> DataFrame:
-    """Codes in long form: one row per input row and string column, ``(*ids, column_name, code)``.
-
-    A null-safe join with the dictionary gives nulls the null row's code k; an unseen value
-    gets k too.
-    """
-    id_cols = list(id_cols)
-    cols = list(cols)
-    if not cols:
-        fields = [f"{f.name} {f.dataType.simpleString()}" for f in df.select(*id_cols).schema.fields]
-        return df.sparkSession.createDataFrame([], ", ".join(fields + ["column_name string", "code int"]))
-    long = df.selectExpr(
-        *[quote(c) for c in id_cols],
-        stack_expr([(sql_string(c), quote(c)) for c in cols], ("column_name", "category")),
-    )
-    d = dictionary.select(
-        F.col("column_name").alias("__col"), F.col("category").alias("__cat"), F.col("code")
-    )
-    k = dictionary.where(F.col("category").isNull()).select(
-        F.col("column_name").alias("__kcol"), F.col("code").alias("__k")
-    )
-    joined = long.join(
-        d,
-        (long["column_name"] == d["__col"]) & long["category"].eqNullSafe(d["__cat"]),
-        "left",
-    ).join(k, F.col("column_name") == F.col("__kcol"), "left")
-    return joined.select(
-        *id_cols, "column_name", F.coalesce(F.col("code"), F.col("__k")).cast("int").alias("code")
-    )
-
-
-def collect_dictionaries(codes: dict[str, "CategoryCodes"]) -> None:
-    """Collect the dictionaries of several tables in one job, when small enough to inline.
-
-    Each ``CategoryCodes`` then encodes without a further job; when the dictionaries together
-    exceed the inline limit they stay distributed and each table encodes by joins.
-    """
-    fitted = [c for c in codes.values() if c.columns]
-    if not fitted:
-        return
-    union = reduce(lambda a, b: a.unionByName(b), [c.dictionary for c in fitted])
-    rows = (
-        union.select("table_name", "column_name", "category", "code")
-        .limit(MAX_INLINE_CATEGORIES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_INLINE_CATEGORIES:
-        return
-    by_table: dict[str, list] = {name: [] for name in codes}
-    for r in rows:
-        by_table.setdefault(r["table_name"], []).append(r)
-    for name, c in codes.items():
-        c.rows = by_table.get(name, [])
+        for i, c in enumerate(self.columns):
+            codes = self.dictionary.where((F.col("column_name") == c) & F.col("category").isNotNull())
+            codes = codes.select(F.col("category").alias(f"__value_{i}"), F.col("code").alias(f"__code_{i}"))
+            out = out.join(codes, F.col(quote(c)) == F.col(f"__value_{i}"), "left")
+        return out.select(
+            *[F.col(quote(c)) for c in df.columns if c not in self.columns],
+            *[
+                F.coalesce(F.col(f"__code_{i}"), F.lit(self.missing[c])).alias(c + self.suffix)
+                for i, c in enumerate(self.columns)
+            ],
+        )

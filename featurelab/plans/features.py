@@ -7,25 +7,25 @@ them in DuckDB and compare.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.functions.columns import missed_payment, string_columns, tag_shared_columns
-from featurelab.operators.encode import encode_long, fit_dictionaries
-from featurelab.operators.history import attach, combine_children, latest
+from featurelab.functions.columns import missed_payment, quote, sql_string, stack_expr
+from featurelab.operators.encode import DICTIONARY_SCHEMA
+from featurelab.operators.history import attach, latest
 from featurelab.operators.impute import fill_values
 from featurelab.plans.recipe import (
     Recipe,
     assemble,
     build_features,
+    bureau_block,
     document_total,
-    drop_columns,
-    fit_codes,
+    latest_rows,
     missed_counts,
-    prune_tables,
+    previous_block,
+    prune_and_fit,
 )
 from featurelab.sources.csv import read_csv, write_csv
 from featurelab.sources.tables import (
@@ -46,58 +46,29 @@ from featurelab.sources.tables import (
     read_table,
     read_tables,
 )
-from featurelab.workspace import checkpoint_root, join, run_dir
+from featurelab.workspace import checkpoint_root, join, run_dir, saved
 
 
 # ---------------------------------------------------------------- category codes
 
 
-def _pruned_and_coded(spark: SparkSession, data_dir: str, names, collect: bool, recipe: Recipe = Recipe()):
-    """Pruned tables and their code dictionaries, from two concurrent jobs: a column's codes
-    depend only on its own values, so they are fitted on all string columns and then restricted
-    to the columns that survive pruning."""
-    tables = drop_columns(read_tables(spark, data_dir, names), recipe)
-    if APPLICATION in tables:
-        tables[APPLICATION] = document_total(tables[APPLICATION], recipe)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        pruning = pool.submit(prune_tables, tables, recipe)
-        fitting = pool.submit(fit_codes, tables, recipe, collect)
-        pruned, _ = pruning.result()
-        codes = {n: c.restrict(pruned[n].columns) for n, c in fitting.result().items()}
-    return pruned, codes
-
-
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code dictionaries of every string column that survives pruning, in the six pruned
     tables: ``table_name, column_name, category, code, n_rows`` (one null row per column)."""
-    recipe = Recipe()
-    tables = drop_columns(read_tables(spark, data_dir, PRUNED_TABLES), recipe)
-    tables[APPLICATION] = document_total(tables[APPLICATION], recipe)
-    # A column's codes depend only on its own values, so pruning and numbering run at once and
-    # the dictionaries of pruned columns are filtered out afterwards.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        pruning = pool.submit(prune_tables, tables, recipe)
-        fitting = pool.submit(
-            fit_dictionaries, {n: (tables[n], string_columns(tables[n])) for n in PRUNED_TABLES}
-        )
-        _, dropped = pruning.result()
-        dictionary = fitting.result()
-    gone = [(n, c) for n, cols in dropped.items() for c in cols]
-    if not gone:
-        return dictionary
-    pruned = reduce(
-        lambda a, b: a | b,
-        [(F.col("table_name") == n) & (F.col("column_name") == c) for n, c in gone],
-    )
-    return dictionary.where(~pruned)
+    tables, _, codes = prune_and_fit(read_tables(spark, data_dir, PRUNED_TABLES), Recipe())
+    kept = [codes[n].dictionary.where(F.col("column_name").isin(codes[n].columns)) for n in tables if codes[n].columns]
+    return reduce(lambda a, b: a.unionByName(b), kept, spark.createDataFrame([], DICTIONARY_SCHEMA))
 
 
 def application_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every applicant's code for every surviving string column: ``sk_id_curr, column_name,
-    code``. The dictionary is small and joins by a broadcast Spark picks at run time."""
-    tables, codes = _pruned_and_coded(spark, data_dir, (APPLICATION,), collect=False)
-    app = tables[APPLICATION]
-    return encode_long(app, codes[APPLICATION].dictionary, [APPLICANT_KEY], string_columns(app))
+    """Every applicant's code for every surviving string column: ``sk_id_curr, column_name, code``."""
+    tables, _, codes = prune_and_fit(read_tables(spark, data_dir, (APPLICATION,)), Recipe())
+    app, fitted = tables[APPLICATION], codes[APPLICATION]
+    if not fitted.columns:
+        return spark.createDataFrame([], f"{APPLICANT_KEY} bigint, column_name string, code int")
+    wide = fitted.transform(app.select(APPLICANT_KEY, *fitted.columns))
+    pairs = [(sql_string(c), quote(code)) for c, code in zip(fitted.columns, fitted.code_columns())]
+    return wide.selectExpr(APPLICANT_KEY, stack_expr(pairs, ("column_name", "code")))
 
 
 def application_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +76,9 @@ def application_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Codes get their largest value present, integral columns their mode, others their mean.
     """
-    tables, all_codes = _pruned_and_coded(spark, data_dir, (APPLICATION,), collect=True)
+    tables, _, all_codes = prune_and_fit(read_tables(spark, data_dir, (APPLICATION,)), Recipe())
     codes = all_codes[APPLICATION]
-    app = codes.transform(tables[APPLICATION])
+    app = saved(codes.transform(tables[APPLICATION]), "applicants")
     entity = [c for c in app.columns if c not in (APPLICANT_KEY, LABEL)]
     return fill_values(app, APPLICANT_KEY, LABEL, codes.code_columns(), entity)
 
@@ -370,15 +341,13 @@ BUREAU_FEATURE_COLUMNS = [
 def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's latest bureau credits with their latest balance rows, averaged.
 
-    The latest-credit filter depends only on credit columns, so it runs before the balances
-    are attached.
+    Balance rows are summed per credit before they meet the credits, so a credit with very many
+    rows is no hot spot.
     """
-    b = read_table(spark, data_dir, BUREAU).select(APPLICANT_KEY, BUREAU_KEY, *BUREAU_FEATURE_COLUMNS)
-    kept = latest(b, APPLICANT_KEY, ["days_credit", "days_credit_update"])
-    bal = latest_bureau_balance(spark, data_dir).select(BUREAU_KEY, "months_balance")
-    # Same means as joining every kept credit to its latest balance rows and averaging, but
-    # balance rows are summed per credit first, so a credit with very many rows is no hot spot.
-    return combine_children(kept, {BUREAU_BALANCE: bal}, link=BUREAU_KEY, group=APPLICANT_KEY, how="mean")
+    credits = read_table(spark, data_dir, BUREAU).select(APPLICANT_KEY, BUREAU_KEY, *BUREAU_FEATURE_COLUMNS)
+    balances = read_table(spark, data_dir, BUREAU_BALANCE).select(BUREAU_KEY, "months_balance")
+    rows = latest_rows({BUREAU: credits, BUREAU_BALANCE: balances})
+    return bureau_block(rows[BUREAU], rows[BUREAU_BALANCE])
 
 
 BUREAU_FEATURES_SQL = f"""
@@ -412,24 +381,8 @@ def previous_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
         PREVIOUS_KEY, "months_balance", "sk_dpd", "cnt_instalment_future"
     )
     card = read_table(spark, data_dir, CREDIT_CARD).select(PREVIOUS_KEY, "months_balance", "sk_dpd")
-    inst = read_table(spark, data_dir, INSTALLMENTS)
-    recipe = Recipe()
-    tagged = tag_shared_columns(
-        {
-            PREVIOUS: latest(prev, APPLICANT_KEY, "days_decision"),
-            POS_CASH: latest(pos, PREVIOUS_KEY, "months_balance"),
-            CREDIT_CARD: latest(card, PREVIOUS_KEY, "months_balance"),
-        },
-        recipe.sibling_tags,
-        keys=(PREVIOUS_KEY, APPLICANT_KEY),
-    )
-    missed = missed_counts(inst).select(PREVIOUS_KEY, "num_missed_payments")
-    out = combine_children(
-        tagged[PREVIOUS],
-        {POS_CASH: tagged[POS_CASH], CREDIT_CARD: tagged[CREDIT_CARD], "missed": missed},
-        link=PREVIOUS_KEY,
-        group=APPLICANT_KEY,
-    )
+    rows = latest_rows({PREVIOUS: prev, POS_CASH: pos, CREDIT_CARD: card})
+    out = previous_block(rows, read_table(spark, data_dir, INSTALLMENTS), Recipe())
     return out.select(
         APPLICANT_KEY, "days_decision", "months_balance_pos_cash", "sk_dpd_pos_cash",
         "months_balance_credit_card", "sk_dpd_credit_card", "num_missed_payments",

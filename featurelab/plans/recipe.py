@@ -15,10 +15,10 @@ Stages, each a DataFrame transformation:
 7. left-join both onto the applicants, tagging clashing names;
 8. fill what is still missing by column role.
 
-Pruning and encoding see whole tables before any latest-row filter, and the only values that
-reach the driver are per-column statistics, pruned column names and category dictionaries
-(bounded by a size check). The joined table is checkpointed once so that the fill statistics
-and the final write do not recompute the joins.
+Pruning and code fitting see whole tables before any latest-row filter, and the only values that
+reach the driver are per-column statistics and pruned column names. Category dictionaries and
+latest rows are written once and read from there by all later steps; the joined table is
+checkpointed once so that the fill statistics and the final write do not recompute the joins.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from featurelab.functions.columns import (
     string_columns,
     tag_shared_columns,
 )
-from featurelab.operators.encode import CategoryCodes, collect_dictionaries, fit_dictionaries
+from featurelab.operators.encode import CategoryCodes
 from featurelab.operators.history import combine_children, latest
 from featurelab.operators.impute import fill_values, impute
 from featurelab.operators.profile import sparse_report
@@ -55,6 +55,16 @@ from featurelab.sources.tables import (
     PROTECTED_COLUMNS,
     PRUNED_TABLES,
 )
+from featurelab.workspace import saved_together
+
+# Per history table, the key and the order columns of its latest rows.
+LATEST_BY = {
+    BUREAU: (APPLICANT_KEY, ["days_credit", "days_credit_update"]),
+    BUREAU_BALANCE: (BUREAU_KEY, ["months_balance"]),
+    PREVIOUS: (APPLICANT_KEY, ["days_decision"]),
+    POS_CASH: (PREVIOUS_KEY, ["months_balance"]),
+    CREDIT_CARD: (PREVIOUS_KEY, ["months_balance"]),
+}
 
 # The twenty document flags of an application, summed into one count.
 DOCUMENT_FLAGS = [f"flag_document_{i}" for i in range(2, 22)]
@@ -110,21 +120,24 @@ def prune_tables(tables: dict[str, DataFrame], recipe: Recipe) -> tuple[dict[str
     return out, dropped
 
 
-def fit_codes(tables: dict[str, DataFrame], recipe: Recipe, collect: bool = True) -> dict[str, CategoryCodes]:
-    """One code dictionary per pruned table, over all its remaining string columns.
+def prune_and_fit(
+    tables: dict[str, DataFrame], recipe: Recipe
+) -> tuple[dict[str, DataFrame], dict[str, list[str]], dict[str, CategoryCodes]]:
+    """Prepared tables without their sparse columns, what was dropped, and the category codes.
 
-    With ``collect`` the dictionaries of all tables are fetched in one job (when small enough
-    to inline), ready for encoding; without it they stay distributed.
+    The document flags are summed first, so the total always covers all of them. A column's codes
+    depend only on its own values, so they are fitted while the pruning is decided and then
+    restricted to the columns that survive.
     """
-    cols = {n: string_columns(tables[n]) for n in PRUNED_TABLES if n in tables}
-    dictionary = fit_dictionaries({n: (tables[n], c) for n, c in cols.items()})
-    codes = {
-        n: CategoryCodes(dictionary.where(F.col("table_name") == n), c, recipe.code_suffix)
-        for n, c in cols.items()
-    }
-    if collect:
-        collect_dictionaries(codes)
-    return codes
+    t = drop_columns(tables, recipe)
+    if APPLICATION in t:
+        t[APPLICATION] = document_total(t[APPLICATION], recipe)
+    strings = {n: (t[n], string_columns(t[n])) for n in PRUNED_TABLES if n in t}
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pruning = pool.submit(prune_tables, t, recipe)
+        fitting = pool.submit(CategoryCodes.fit_tables, strings, recipe.code_suffix)
+        t, dropped = pruning.result()
+        return t, dropped, {n: c.restrict(t[n].columns) for n, c in fitting.result().items()}
 
 
 def document_total(app: DataFrame, recipe: Recipe) -> DataFrame:
@@ -145,33 +158,32 @@ def missed_counts(inst: DataFrame, out: str = "num_missed_payments") -> DataFram
     )
 
 
-def bureau_block(bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
+def latest_rows(tables: dict[str, DataFrame], codes: dict[str, CategoryCodes] | None = None) -> dict[str, DataFrame]:
+    """The latest rows of each history table, encoded when codes are given, written once."""
+    rows = {n: latest(tables[n], *by) for n, by in LATEST_BY.items() if n in tables}
+    return saved_together({n: codes[n].transform(df) if codes else df for n, df in rows.items()})
+
+
+def bureau_block(latest_credit: DataFrame, latest_balance: DataFrame) -> DataFrame:
     """Each applicant's latest credits with their latest balance rows, averaged to one row."""
-    latest_balance = latest(bureau_balance, BUREAU_KEY, "months_balance")
-    latest_credit = latest(bureau, APPLICANT_KEY, ["days_credit", "days_credit_update"])
     # Equal to averaging the credits left-joined to their balance rows, without the join.
     return combine_children(
         latest_credit, {BUREAU_BALANCE: latest_balance}, link=BUREAU_KEY, group=APPLICANT_KEY, how="mean"
     )
 
 
-def previous_block(
-    previous: DataFrame, pos: DataFrame, card: DataFrame, inst: DataFrame, recipe: Recipe
-) -> DataFrame:
+def previous_block(rows: dict[str, DataFrame], inst: DataFrame, recipe: Recipe) -> DataFrame:
     """Each applicant's latest previous loans, their latest cash and card balances and missed
-    payments, collapsed by type to one row."""
-    prev_latest = latest(previous, APPLICANT_KEY, "days_decision")
-    pos_latest = latest(pos, PREVIOUS_KEY, "months_balance")
-    card_latest = latest(card, PREVIOUS_KEY, "months_balance")
+    payments, collapsed by type to one row. ``rows`` has the latest rows of the three tables."""
     tagged = tag_shared_columns(
-        {PREVIOUS: prev_latest, POS_CASH: pos_latest, CREDIT_CARD: card_latest},
+        {n: rows[n] for n in (PREVIOUS, POS_CASH, CREDIT_CARD)},
         recipe.sibling_tags,
         keys=(PREVIOUS_KEY, APPLICANT_KEY),
     )
     missed = missed_counts(inst, recipe.missed_column).select(PREVIOUS_KEY, recipe.missed_column)
     return combine_children(
         tagged[PREVIOUS],
-        {POS_CASH: tagged[POS_CASH], CREDIT_CARD: tagged[CREDIT_CARD], "missed": missed},
+        {POS_CASH: tagged[POS_CASH], CREDIT_CARD: tagged[CREDIT_CARD]} | saved_together({"missed": missed}),
         link=PREVIOUS_KEY,
         group=APPLICANT_KEY,
     )
@@ -211,18 +223,8 @@ def _sibling_names(frames: dict[str, list[str]], tags: dict[str, str], keys) ->
 
 def assemble(tables: dict[str, DataFrame], recipe: Recipe = Recipe()) -> FeatureTable:
     """Stages 1 to 7: the joined, not yet filled feature table and its column roles."""
-    t = drop_columns(tables, recipe)
-    # The flags are summed before pruning, so the total always covers all of them.
-    t[APPLICATION] = document_total(t[APPLICATION], recipe)
-    # A column's codes depend only on its own values, so the pruning decisions and the
-    # dictionaries of all string columns are collected by two concurrent jobs; dictionaries of
-    # pruned columns are then set aside.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        pruning = pool.submit(prune_tables, t, recipe)
-        fitting = pool.submit(fit_codes, t, recipe)
-        t, pruned = pruning.result()
-        codes = {n: c.restrict(t[n].columns) for n, c in fitting.result().items()}
-    enc = {n: (codes[n].transform(df) if n in codes else df) for n, df in t.items()}
+    t, pruned, codes = prune_and_fit(tables, recipe)
+    enc = {APPLICATION: codes[APPLICATION].transform(t[APPLICATION])} | latest_rows(t, codes)
 
     app = enc[APPLICATION]
     entity = [c for c in app.columns if c not in (APPLICANT_KEY, LABEL)]
@@ -236,7 +238,7 @@ def assemble(tables: dict[str, DataFrame], recipe: Recipe = Recipe()) -> Feature
         if c != APPLICANT_KEY:
             sources[new] = (BUREAU if c in enc[BUREAU].columns else BUREAU_BALANCE, c)
 
-    prev = previous_block(enc[PREVIOUS], enc[POS_CASH], enc[CREDIT_CARD], enc[INSTALLMENTS], recipe)
+    prev = previous_block(enc, t[INSTALLMENTS], recipe)
     taken = set(app.columns) | set(bureau.columns)
     p_map = _suffix_map(prev.columns, taken, {APPLICANT_KEY}, recipe.previous_suffix)
     prev = prev.select(*[F.col(c).alias(p_map[c]) for c in prev.columns])

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,6 +44,19 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return join(checkpoint_root(spark), "featurelab", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a table as Parquet into a new folder under the checkpoint root and read it back."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def saved_together(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``saved`` for several tables at once, so that small writes share the cluster."""
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        return dict(zip(frames, pool.map(saved, frames.values(), frames)))
+
+
 def join(base: str, *parts: str) -> str:
     """Join path parts, keeping URI schemes such as ``file:`` or ``hdfs:`` intact."""
     out = base.rstrip("/")
@@ -69,4 +83,4 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
-__all__ = ["checkpoint_root", "shared_root", "run_dir", "join", "exists", "list_dirs"]
+__all__ = ["checkpoint_root", "shared_root", "run_dir", "saved", "saved_together", "join", "exists", "list_dirs"]

@@ -299,11 +299,11 @@ def test_csv_round_trip_keeps_text_and_nulls(spark, tmp_path):
     df = spark.createDataFrame(rows, "id int, text string, x double")
     path = str(tmp_path / "out")
     write_csv(df, path)
-    back = read_csv(spark, path)
+    back = read_csv(spark, path, multi_line=True)
     assert dict(back.dtypes) == {"id": "int", "text": "string", "x": "double"}
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=lambda r: r[0])
     write_csv(back, path + "2")
-    assert sorted(tuple(r) for r in read_csv(spark, path + "2").collect()) == sorted(rows, key=lambda r: r[0])
+    assert sorted(tuple(r) for r in read_csv(spark, path + "2", multi_line=True).collect()) == sorted(rows, key=lambda r: r[0])
 
 
 def test_copy_counts_match_distinct_with_odd_values(spark):
@@ -339,16 +339,16 @@ def test_text_log_reads_one_row_per_line(spark, tmp_path):
     assert got == {"A": 2, "B": 1}
 
 
-def test_large_dictionaries_encode_by_join(spark, monkeypatch):
-    import featurelab.operators.encode as encode
-
-    df = spark.createDataFrame([(1, "b", "x"), (2, "b", None), (3, "a", "y"), (4, None, "x")], "id int, s string, t string")
-    inline = CategoryCodes.fit(df, "t", ["s", "t"]).transform(df)
-    monkeypatch.setattr(encode, "MAX_INLINE_CATEGORIES", 1)
-    joined = CategoryCodes.fit(df, "t", ["s", "t"]).transform(df)
-    cols = ["id", "s_indexed", "t_indexed"]
-    assert sorted(tuple(r) for r in joined.select(*cols).collect()) == sorted(tuple(r) for r in inline.select(*cols).collect())
-    assert dict(joined.dtypes)["s_indexed"] == "int"
+def test_thousands_of_categories_get_their_codes(spark):
+    # The first hundred categories of s occur twice, the others once; one in ten values of t is null.
+    df = spark.range(5000).selectExpr("id", "concat('c', id) AS s", "IF(id % 10 = 0, NULL, concat('t', id % 10)) AS t")
+    df = df.union(df.where("id < 100"))
+    out = CategoryCodes.fit(df, "t", ["s", "t"]).transform(df)
+    assert out.dtypes == [("id", "bigint"), ("s_indexed", "int"), ("t_indexed", "int")]
+    rows = {r["id"]: (r["s_indexed"], r["t_indexed"]) for r in out.collect()}
+    assert out.count() == 5100 and len({s for s, _ in rows.values()}) == 5000
+    assert {rows[i][0] for i in range(100)} == set(range(100))
+    assert rows[10][1] == 9 and rows[1][1] == 0 and rows[19][1] == 8
 
 
 def test_undersample_keeps_every_positive(spark):
