@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurelab.functions.columns import feature_columns, is_fractional, is_integral
+from featurelab.operators.correlation import correlations
 from featurelab.operators.history import tied_latest
 from featurelab.operators.integrity import orphan_rows, repeated_keys, unmatched_parents
 from featurelab.operators.profile import copy_counts, distinct_counts, null_profile as profile_nulls
@@ -27,6 +29,7 @@ from featurelab.sources.tables import (
     CREDIT_CARD,
     CREDIT_TABLES,
     INSTALLMENTS,
+    LABEL,
     LINKS,
     POS_CASH,
     PREVIOUS,
@@ -332,3 +335,14 @@ SELECT sk_id_curr::INTEGER AS sk_id_curr, sk_id_bureau::INTEGER AS sk_id_bureau,
        amt_credit_sum_limit, amt_credit_sum_overdue, credit_type, days_credit_update, amt_annuity
 FROM bureau
 """
+
+
+# ---------------------------------------------------------------- redundant columns
+
+
+def applicant_column_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each pair of numeric applicant columns moves together, to find redundant ones."""
+    app = read_table(spark, data_dir, APPLICATION)
+    kinds = {f.name: f.dataType for f in app.schema.fields}
+    numeric = [c for c in feature_columns(app, APPLICANT_KEY, LABEL) if is_integral(kinds[c]) or is_fractional(kinds[c])]
+    return correlations(app, numeric)
