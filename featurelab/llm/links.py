@@ -1,15 +1,17 @@
 """Classes of similar texts: bucket signatures by bands, verify Jaccard, connect what is similar.
 
-Texts whose signatures agree on a whole band meet in a bucket. Each member of a bucket is compared
-with the few that come first there in different orders, so a bucket costs a row per member and
-never all of its pairs; buckets of up to three texts are compared completely. Links that hold on
-the exact shingle sets are joined into classes by repeatedly hooking neighbours to their smallest
-member.
+Texts whose signatures agree on a whole band meet in a bucket. Each member of a bucket is first
+compared with the few that come first there in different orders, which joins most copies into
+classes at the cost of a row per member. Where texts that buckets connect are still in several
+classes, all texts outside the largest of these are compared with all others, block by block.
+Links that hold on the exact shingle sets are joined into classes by repeatedly hooking neighbours
+to their smallest member.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,10 @@ from featurelab.llm.text import mix
 SIGNED = "text_key bigint, bands array<bigint>, grams binary"
 #: Orders in which the first member of a bucket meets all others, besides smallest and largest key.
 ORDERS = (0x2AAAAAAAAAAAAAAA, 0x5555555555555555, 0x3C3C3C3C3C3C3C3C, 0x43C3C3C3C3C3C3C3)
+#: Texts in a block, on average; two blocks are compared in one task.
+BLOCK_TEXTS = 400
+#: Shingles that are counted together when two blocks are compared.
+COUNTED_SHINGLES = 8_192
 
 
 def band_keys(signatures: np.ndarray, rows: int) -> np.ndarray:
@@ -68,16 +74,73 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     return pair.distinct()
 
 
-def links(signed: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(a, b, similarity)`` of different texts whose shingle sets are at least so similar."""
-    sets = signed.select("text_key", "grams").dropDuplicates(["text_key"])
-    pairs = candidate_pairs(signed)
+def links(sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``(a, b, similarity)`` of texts whose shingle sets are at least so similar."""
     left = sets.select(F.col("text_key").alias("a"), F.col("grams").alias("left"))
     right = sets.select(F.col("text_key").alias("b"), F.col("grams").alias("right"))
     both = pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right")
     return both.mapInArrow(_jaccard, "a bigint, b bigint, similarity double").where(F.col("similarity") >= similarity)
 
 
+def _shared(grams: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many shingles each text of ``rows`` shares with each of ``columns``."""
+    owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+    _, item, seen = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+    common = np.cumsum(seen > 1) - 1
+    owner, item = owner[seen[item] > 1], common[item[seen[item] > 1]]
+    order = np.argsort(item, kind="stable")
+    owner, item = owner[order], item[order]
+    total = np.zeros((len(rows), len(columns)), np.float32)
+    for low in range(0, int(item[-1]) + 1 if len(item) else 0, COUNTED_SHINGLES):
+        first, last = np.searchsorted(item, [low, low + COUNTED_SHINGLES])
+        held = np.zeros((len(grams), COUNTED_SHINGLES), np.float32)
+        held[owner[first:last], item[first:last] - low] = 1
+        total += held[rows] @ held[columns].T
+    return total
+
+
+def _compare(similarity: float) -> Callable[[pa.Table], pa.Table]:
+    """Which classes have a link between two blocks, or within one."""
+
+    def run(cell):
+        block, root = cell["block"].to_numpy(), cell["root"].to_numpy()
+        rows, columns = (np.flatnonzero(block == cell[side][0].as_py()) for side in ("lower", "upper"))
+        grams = [np.frombuffer(g.as_buffer(), np.uint32) for g in cell["grams"]]
+        both = _shared(grams, rows, columns)
+        size = np.array([len(g) for g in grams])
+        alike = both >= similarity * (size[rows][:, None] + size[columns] - both.astype(np.float64))
+        i, j = np.nonzero(alike & (root[rows][:, None] != root[columns]))
+        found = np.unique(np.sort(np.stack((root[rows[i]], root[columns[j]]), axis=1), axis=1), axis=0)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return run
+
+
+def links_between_classes(sets: DataFrame, pairs: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of classes that have a link which the compared ``pairs`` don't show.
+
+    Texts that pairs connect, similar or not, form a group. In each group the texts outside its
+    largest class are dealt into blocks and meet all blocks of the group. Groups of up to three texts
+    are complete already.
+    """
+    groups = components(pairs).withColumnsRenamed({"node": "text_key", "root": "group"})
+    groups = groups.union(groups.select("group", "group").distinct())
+    placed = groups.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
+    placed = saved(placed.withColumn("root", F.coalesce("root", "text_key")), "groups")
+    sizes = placed.groupBy("group", "root").agg(F.count("*").alias("n"))
+    largest = F.max(F.struct("n", "root"))
+    open_ = sizes.groupBy("group").agg(F.sum("n").alias("texts"), largest["root"].alias("main"), largest["n"].alias("settled"))
+    open_ = open_.where("texts > 3 and texts > settled")
+    blocks = {"loose": F.ceil((F.col("texts") - F.col("settled")) / BLOCK_TEXTS), "fixed": F.ceil(F.col("settled") / BLOCK_TEXTS)}
+    dealt = placed.join(open_.withColumns(blocks), "group")
+    draw = F.xxhash64("text_key")
+    own = F.when(F.col("root") == F.col("main"), F.col("loose") + F.pmod(draw, "fixed")).otherwise(F.pmod(draw, "loose"))
+    met = F.when(F.col("root") == F.col("main"), F.col("loose")).otherwise(F.col("loose") + F.col("fixed"))
+    dealt = dealt.select("text_key", "group", "root", own.alias("block"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
+    cells = dealt.select("text_key", "group", "root", "block", F.least("block", "other").alias("lower"), F.greatest("block", "other").alias("upper"))
+    return cells.join(sets, "text_key").groupBy("group", "lower", "upper").applyInArrow(_compare(similarity), "a bigint, b bigint")
+
+
 def _smallest_neighbour(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.min("v").alias("least"))
 
@@ -105,7 +168,12 @@ def components(edges: DataFrame) -> DataFrame:
 
 def classes(signed: DataFrame, similarity: float) -> DataFrame:
     """The rows of a signed table with ``root``: the text key that stands for the row's class."""
-    roots = components(links(signed, similarity).select("a", "b"))
-    roots = roots.select(F.col("node").alias("text_key"), "root")
-    rest = signed.drop("bands", "grams")
-    return rest.join(roots, "text_key", "left").withColumn("root", F.coalesce("root", "text_key"))
+    pairs = saved(candidate_pairs(signed), "pairs")
+    met = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
+    sets = signed.select("text_key", "grams").join(met, "text_key", "left_semi").dropDuplicates(["text_key"])
+    roots = components(links(sets, pairs, similarity))
+    joined = components(links_between_classes(sets, pairs, roots, similarity))
+    joined = joined.withColumnsRenamed({"node": "text_root", "root": "class_root"})
+    rest = signed.drop("bands", "grams").join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
+    rest = rest.withColumn("text_root", F.coalesce("root", "text_key")).join(joined, "text_root", "left")
+    return rest.withColumn("root", F.coalesce("class_root", "text_root")).drop("text_root", "class_root")
