@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from featurelab.llm import exact, language, mixing, near, packing
 from featurelab.llm.storage import documents, saved
 
+#: Words a packing task remembers: half of the default, as its process also holds memory of earlier stages.
+REMEMBERED_WORDS = 600_000
+
 
 def _without(docs: DataFrame, decided: DataFrame) -> DataFrame:
     """The documents that ``decided`` doesn't mark as dropped."""
@@ -46,7 +49,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenise and pack into sequences of 4096 tokens; tokenizer files are in ``$TOKENIZER_DIR``."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(docs, tokenizer, remembered_words=REMEMBERED_WORDS)
 
 
 STAGES = [

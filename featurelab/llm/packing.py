@@ -44,10 +44,11 @@ class WordTokenizer:
     Words repeat, so their ids are remembered; new words of a text are encoded together.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, remembered_words: int) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.remembered_words = remembered_words
         self.known: dict[bytes, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -85,7 +86,7 @@ class WordTokenizer:
         # Special tokens are written like <|this|> and count only in their own case.
         words = (text if b"<|" in text else text.lower()).split()
         if new := set(words).difference(self.known):
-            if len(self.known) > REMEMBERED_WORDS:
+            if len(self.known) > self.remembered_words:
                 self.known.clear()
                 new = set(words)
             self._learn(new)
@@ -93,15 +94,15 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+def _tokenizer(path: str, remembered_words: int) -> WordTokenizer:
+    return WordTokenizer(path, remembered_words)
 
 
-def _tokenize(path: str, capacity: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenize(path: str, capacity: int, end_id: int, remembered_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def run(batches):
-        tokenizer = _tokenizer(path)
+        tokenizer = _tokenizer(path, remembered_words)
         for batch in batches:
             rows = []
             texts = batch.column(1).fill_null("").cast(pa.binary())
@@ -203,17 +204,24 @@ def _pack_shard(capacity: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def pack_documents(
+    documents: DataFrame,
+    tokenizer: str,
+    capacity: int = CAPACITY,
+    end_id: int = END_ID,
+    remembered_words: int = REMEMBERED_WORDS,
+) -> DataFrame:
     """Where each piece of each document goes.
 
     ``tokenizer`` is the path of a tokenizer file that drops white space between words. Returns a
     row per piece: ``doc_id``, ``piece`` (from 0), ``start`` in the document's ids, ``length``,
     ``ids_crc32`` of the ids as little-endian 32-bit numbers, ``sequence_id`` and ``offset`` in the
-    sequence. A null or empty text is its end token. Repeated rows are packed one by one, and rows
+    sequence. Fewer ``remembered_words`` take less memory and more time; the result is the same.
+    A null or empty text is its end token. Repeated rows are packed one by one, and rows
     without an id keep it null.
     """
     rows = documents.select(F.col("doc_id").cast("bigint"), "text")
-    pieces = saved(rows.mapInArrow(_tokenize(tokenizer, capacity, end_id), PIECES), "pieces")
+    pieces = saved(rows.mapInArrow(_tokenize(tokenizer, capacity, end_id, remembered_words), PIECES), "pieces")
     shards = pieces.count() // SHARD_PIECES + 1
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shards)).cast("int"))
     return dealt.groupBy("shard").applyInArrow(_pack_shard(capacity), f"{PIECES}, sequence_id bigint, offset bigint")
