@@ -2,8 +2,9 @@
 structure confirms.
 
 Patterns find candidates. A run of base64 or hexadecimal digits is also decoded and reported as a
-key only if the bytes are one: nested elements whose lengths add up, or a key file's header with its
-length-prefixed fields. A signed token must have a readable header that names its algorithm.
+key only if the bytes begin with one: nested elements whose lengths add up, or a key file's header
+with its length-prefixed fields. The key ends where these lengths say, whatever digits or lines of
+text follow. A signed token must have a readable header that names its algorithm.
 """
 
 from __future__ import annotations
@@ -28,9 +29,12 @@ SPANS = "array<struct<kind: string, start: int, end: int>>"
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{32,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}")
+_LINES = re.compile(r"[A-Za-z0-9+/_-]+(?:\r?\n(?!-----)[A-Za-z0-9+/_-]+)*")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]{16,}")
 _KEY_FILE = b"openssh-key-v1\0"
+#: A key file's header, or a sequence of any length that starts with a number of one byte.
+_KEY_BEGINS = re.compile(rb"openssh-key-v1\0|\x30(?:[\0-\x7F]|\x81.|\x82..|\x83...|\x84....)\x02\x01", re.DOTALL)
 
 
 def _from_base64(digits: str) -> bytes:
@@ -60,20 +64,53 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
     return out
 
 
-def is_key(data: bytes) -> bool:
-    """Whether bytes are a private key: a sequence that starts with a version number, or a key file."""
+def key_size(data: bytes) -> int:
+    """How many bytes belong to the private key that some data begin with; 0 if they don't.
+
+    A key is a sequence that starts with a version number, or a key file. A key file that breaks off
+    after its header still counts.
+    """
     if data.startswith(_KEY_FILE):
         at = len(_KEY_FILE)
         for _ in range(3):  # names of the cipher and of the key derivation, then its options
             at += 4 + int.from_bytes(data[at : at + 4], "big")
-        return at + 4 <= len(data)
+        if at + 4 > len(data):
+            return 0
+        left, at = int.from_bytes(data[at : at + 4], "big") + 1, at + 4  # public keys, then all private ones
+        while left and at < len(data):
+            left, at = left - 1, at + 4 + int.from_bytes(data[at : at + 4], "big")
+        return min(at, len(data))
     if len(data) < 24 or data[0] != 0x30:
-        return False
-    outer = _elements(data)
-    if not outer or len(outer) != 1:
-        return False
-    inner = _elements(outer[0][1])
-    return bool(inner) and len(inner) >= 3 and inner[0][0] == 0x02 and len(inner[0][1]) == 1
+        return 0
+    width = max(data[1] - 0x80, 0)
+    size = 2 + width + int.from_bytes(data[2 : 2 + width] if data[1] & 0x80 else data[1:2], "big")
+    if not 24 <= size <= len(data):
+        return 0
+    inner = _elements(data[2 + width : size])
+    return size if inner and len(inner) >= 3 and inner[0][0] == 0x02 and len(inner[0][1]) == 1 else 0
+
+
+def _key_bytes(digits: str, bits: int) -> bytes:
+    """What digits of 6 or 4 bits stand for, as far as they make whole bytes."""
+    digits = re.sub(r"[\r\n]", "", digits)
+    if bits == 4:
+        return bytes.fromhex(re.match(r"(?:[0-9A-Fa-f]{2})*", digits)[0])
+    return _from_base64(digits[:-1] if len(digits) % 4 == 1 else digits)
+
+
+def _key_end(text: str, start: int) -> int:
+    """Where the private key ends whose digits begin at a place of a text; 0 if there is none."""
+    for bits in (6, 4):
+        if not _KEY_BEGINS.match(_key_bytes(text[start : start + 32], bits)):
+            continue
+        lines = _LINES.match(text, start)[0]
+        size = key_size(_key_bytes(lines, bits))
+        if size:
+            digits = -(-8 * size // bits)
+            end = start + [i for i, c in enumerate(lines) if c not in "\r\n"][digits - 1] + 1
+            padding = "=" * (-digits % 4) if bits == 6 else ""
+            return end + len(padding) * text.startswith(padding, end)
+    return 0
 
 
 def _is_signed(header: str, payload: str) -> bool:
@@ -89,10 +126,11 @@ def spans(text: str) -> list[tuple[str, int, int]]:
     if "=" in text or ":" in text:
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
+    end = 0
     for m in _ENCODED.finditer(text):
-        digits = m[0]
-        if is_key(_from_base64(digits)) or re.fullmatch(r"(?:[0-9A-Fa-f]{2})+", digits) and is_key(bytes.fromhex(digits)):
-            found.append(("key", *m.span()))
+        if m.start() >= end and (key_end := _key_end(text, m.start())):
+            end = key_end
+            found.append(("key", m.start(), end))
     found += [("signed_token", *m.span()) for m in _SIGNED.finditer(text) if _is_signed(m[1], m[2])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
