@@ -24,9 +24,15 @@ def _without(docs: DataFrame, decided: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every document its language as read from the text; those without any letter go."""
-    told = language.predict(docs, language.train(docs)).where(F.col("lang_pred") != language.UNKNOWN)
-    return told.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Give every document its language as read from the text; those without any letter go.
+
+    If no document has a language to learn from, all keep theirs as it is.
+    """
+    model = language.train(docs)
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    if not model.languages:
+        return lettered
+    return language.predict(lettered, model).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
