@@ -1,9 +1,11 @@
-"""Near-duplicate documents by ProbMinHash over weighted shingles.
+"""Near-duplicate documents by ProbMinHash over shingles.
 
 Every distinct five-word shingle of a text arrives at the signature's registers at random times,
 as a Poisson process whose rate is its weight; a register keeps the earliest arrival. A shingle
 stops as soon as its next arrival can no longer be the earliest anywhere. Two texts agree on a
-register with the probability Jaccard similarity of their weighted shingles.
+register with the probability Jaccard similarity of their weighted shingles. Here all shingles weigh
+the same, however often a text repeats them: so it is the similarity of the sets, by which near
+copies are defined.
 
 Registers are grouped into bands; documents that agree on a band are compared on their exact
 shingle sets.
@@ -60,11 +62,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last, data, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
             items, begin = shingles(data, offsets, WORDS)
-            distinct = [np.unique(items[i:j], return_counts=True) for i, j in zip(begin[:-1], begin[1:], strict=True)]
-            owner = np.repeat(np.arange(len(distinct)), [len(d) for d, _ in distinct])
-            weights = 1 + np.log(np.concatenate([c for _, c in distinct]))
-            registers = signatures(np.concatenate([d for d, _ in distinct]), weights, owner, len(distinct))
-            grams = [np.unique((d >> np.uint64(32)).astype(np.uint32)) for d, _ in distinct]
+            distinct = [np.unique(items[i:j]) for i, j in zip(begin[:-1], begin[1:], strict=True)]
+            owner = np.repeat(np.arange(len(distinct)), [len(d) for d in distinct])
+            registers = signatures(np.concatenate(distinct), np.ones(len(owner)), owner, len(distinct))
+            grams = [np.unique((d >> np.uint64(32)).astype(np.uint32)) for d in distinct]
             ids = batch.column(0).slice(first, last - first)
             columns = links.signed_batch(grams, links.band_keys(registers, BAND_ROWS))
             yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "text_key", "bands", "grams"])
@@ -77,11 +78,10 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     least ``similarity``; a class holds all that is connected by links. ``class_id`` is the smallest
     ``doc_id`` of the class, and ``kept`` marks that document.
 
-    A shingle's weight in the signature grows with the logarithm of its count. A text of fewer than
-    five words is one shingle. A null text counts as empty, and texts without words are copies of
-    each other. Repeated rows share a class and are all marked as kept if theirs is the smallest id.
-    A document without an id is never the one that is kept, unless no other in its class has one;
-    then all are kept.
+    How often a text repeats a shingle makes no difference. A text of fewer than five words is one
+    shingle. A null text counts as empty, and texts without words are copies of each other. Repeated
+    rows share a class and are all marked as kept if theirs is the smallest id. A document without an
+    id is never the one that is kept, unless no other in its class has one; then all are kept.
     """
     rows = documents.select(F.col("doc_id").cast("bigint"), "text")
     signed = saved(rows.mapInArrow(_sign, f"doc_id bigint, {links.SIGNED}"), "signed")
