@@ -7,6 +7,7 @@ it wrote. All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,20 @@ from featurelab.llm.storage import documents, saved
 REMEMBERED_WORDS = 600_000
 
 
-def _without(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """The documents that ``decided`` doesn't mark as dropped."""
-    return docs.join(decided.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _one_of_each(docs: DataFrame, find_copies: Callable[[DataFrame], DataFrame], group: str) -> DataFrame:
+    """Of each group of copies, the document with the smallest id; those without an id come last.
+
+    Ids may be missing or shared, so copies are found and dropped by a key of each row: its place in
+    the written input. ``group`` is the column of ``find_copies`` that names a group by one of its keys.
+    """
+    place = F.xxhash64("_metadata.file_path").bitwiseXOR(F.col("_metadata.row_index"))
+    keyed = docs.withColumn("row_key", place)
+    copies = find_copies(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = copies.select(F.col("doc_id").alias("row_key"), F.col(group).alias("group"))
+    doc_id = F.col("doc_id").cast("bigint")
+    first = F.min(F.struct(doc_id.isNull(), doc_id, "row_key"))["row_key"]
+    stay = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("group").agg(first.alias("row_key"))
+    return keyed.join(stay, "row_key", "left_semi").select(docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,12 +49,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents with equal texts, the one with the smallest id stays."""
-    return _without(docs, exact.exact_duplicates(docs))
+    return _one_of_each(docs, exact.exact_duplicates, "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each class of near copies stays."""
-    return _without(docs, near.near_duplicates(docs))
+    """Of each class of near copies, the document with the smallest id stays."""
+    return _one_of_each(docs, near.near_duplicates, "class_id")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

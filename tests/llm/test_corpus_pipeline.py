@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from llm_rows import documents
+import pytest
+from llm_rows import documents, prose
 
 import corpus_pipeline
 from featurelab.llm.storage import saved
@@ -12,3 +13,13 @@ def test_without_any_language_only_texts_without_letters_go(spark):
     rows = documents(spark, ["some words", "été", "12 .", "", None], lang=None)
     found = corpus_pipeline.identify_language(spark, saved(rows, "rows"), "").collect()
     assert sorted((r.doc_id, r.lang) for r in found) == [(0, None), (1, None)]
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_one_row_of_each_text_stays_whatever_the_ids(spark, stage):
+    twice, nameless, shared, other = (prose(i, 60) for i in range(4))
+    texts = [(1, twice), (1, twice), (None, nameless), (None, nameless), (5, shared), (5, other), (4, shared)]
+    rows = saved(documents(spark, texts), "rows")
+    found = stage(spark, rows, "")
+    assert found.columns == rows.columns
+    assert sorted((r.text, r.doc_id) for r in found.collect()) == sorted([(twice, 1), (nameless, None), (shared, 4), (other, 5)])
