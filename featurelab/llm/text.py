@@ -15,8 +15,10 @@ import pyarrow as pa
 #: Bytes of text that one numpy pass handles; a longer text is handled alone.
 CHUNK_BYTES = 1 << 20
 
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes that words are made of: all but white space, or only letters, digits and other than ASCII characters.
+NO_SPACE = np.ones(256, bool)
+NO_SPACE[[9, 10, 11, 12, 13, 32]] = False
+ALPHANUMERIC = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -69,10 +71,10 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
         yield first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = NO_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and for each text the index of its first word."""
     n = len(data)
-    inside = ~_IS_SPACE[data]
+    inside = letters[data]
     before, after = np.zeros(n, bool), np.zeros(n, bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     edges = offsets[offsets < n]
