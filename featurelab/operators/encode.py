@@ -8,20 +8,20 @@ blank variants are separate categories.
 Fitting is one grouping per table over all its string columns at once (unpivoted to
 ``(column_name, category)`` and partially aggregated) and one distributed sort that numbers the
 categories, however many tables and columns there are. The dictionary has one row per category
-and is written once; encoding joins it column by column, and Spark picks each join from the
-size of the written files.
+and is written once, a folder per column; encoding joins it column by column, and Spark picks each
+join from the size of that column's files.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.columns import quote, sql_string, stack_expr, string_columns
-from featurelab.workspace import saved
+from featurelab.workspace import exists, join, run_dir
 
 DICTIONARY_SCHEMA = "table_name string, column_name string, category string, code int, n_rows bigint"
 
@@ -96,14 +96,24 @@ def fit_dictionary(df: DataFrame, table_name: str, cols=None) -> DataFrame:
     return fit_dictionaries({table_name: (df, cols)})
 
 
+def _write_dictionary(frames: dict, path: str) -> None:
+    """Write the dictionaries of ``frames`` with a folder for each column, numbered in order."""
+    names = [(table, c, i) for i, (table, c) in enumerate((t, c) for t, (_, cols) in frames.items() for c in cols)]
+    dictionary = fit_dictionaries(frames)
+    folders = dictionary.sparkSession.createDataFrame(names, "table_name string, column_name string, part int")
+    dictionary.join(F.broadcast(folders), ["table_name", "column_name"]).write.partitionBy("part").parquet(path)
+
+
 @dataclass(frozen=True)
 class CategoryCodes:
     """A fitted dictionary for some string columns of one table."""
 
-    dictionary: DataFrame
+    dictionary: DataFrame | None
     columns: list[str]
     # Per column, the code of null and of values that the fitted table did not have.
     missing: dict[str, int]
+    # Per column, the folder of its part of the dictionary.
+    folders: dict[str, str]
     suffix: str = "_indexed"
 
     @classmethod
@@ -112,32 +122,54 @@ class CategoryCodes:
         return cls.fit_tables({table_name: (df, cols)}, suffix)[table_name]
 
     @classmethod
-    def fit_tables(cls, frames: dict, suffix: str = "_indexed") -> dict[str, "CategoryCodes"]:
-        """Codes of several tables, given as for ``fit_dictionaries``, from one written dictionary."""
+    def fit_tables(cls, frames: dict, suffix: str = "_indexed", path: str | None = None) -> dict[str, "CategoryCodes"]:
+        """Codes of several tables, given as for ``fit_dictionaries``, from one written dictionary.
+
+        The dictionary goes to ``path``, from which ``load`` gives the same codes again, or to a new
+        folder under the checkpoint root.
+        """
+        codes = {name: cls(None, [], {}, {}, suffix) for name in frames}
         if not any(cols for _, cols in frames.values()):
-            return {name: cls(None, [], {}, suffix) for name in frames}
-        dictionary = saved(fit_dictionaries(frames), "dictionary")
-        missing = {name: {} for name in frames}
+            return codes
+        spark = next(df for df, _ in frames.values()).sparkSession
+        path = path or run_dir(spark, "dictionary")
+        _write_dictionary(frames, path)
+        return codes | cls.load(spark, path, suffix)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, suffix: str = "_indexed") -> dict[str, "CategoryCodes"]:
+        """The codes that ``fit_tables`` wrote to ``path``, for each table that has any."""
+        if not exists(spark, path):
+            return {}
+        names = [c.split()[0] for c in DICTIONARY_SCHEMA.split(", ")]
+        dictionary = spark.read.schema(f"{DICTIONARY_SCHEMA}, part int").parquet(path)
+        tables: dict[str, dict[str, tuple[int, str]]] = {}
         # One row per column reaches the driver.
-        for r in dictionary.where("category IS NULL").collect():
-            missing[r["table_name"]][r["column_name"]] = r["code"]
+        for r in sorted(dictionary.where("category IS NULL").collect(), key=lambda r: r["part"]):
+            tables.setdefault(r["table_name"], {})[r["column_name"]] = (r["code"], join(path, f"part={r['part']}"))
         return {
-            name: cls(dictionary.where(F.col("table_name") == name), list(cols), missing[name], suffix)
-            for name, (_, cols) in frames.items()
+            name: cls(
+                dictionary.where(F.col("table_name") == name).select(names),
+                list(cols),
+                {c: code for c, (code, _) in cols.items()},
+                {c: folder for c, (_, folder) in cols.items()},
+                suffix,
+            )
+            for name, cols in tables.items()
         }
 
     def code_columns(self) -> list[str]:
         return [c + self.suffix for c in self.columns]
 
-    def restrict(self, cols) -> "CategoryCodes":
-        """The same codes for a subset of the columns."""
-        return replace(self, columns=[c for c in self.columns if c in set(cols)])
-
     def transform(self, df: DataFrame) -> DataFrame:
-        """Replace each string column ``c`` by an int column ``c + suffix`` appended at the end."""
+        """Replace each string column ``c`` by an int column ``c + suffix`` appended at the end.
+
+        A column is joined with its own folder alone, so the size of one column's dictionary does not
+        change how the others are joined.
+        """
         out = df
         for i, c in enumerate(self.columns):
-            codes = self.dictionary.where((F.col("column_name") == c) & F.col("category").isNotNull())
+            codes = df.sparkSession.read.schema("category string, code int").parquet(self.folders[c]).where("category IS NOT NULL")
             codes = codes.select(F.col("category").alias(f"__value_{i}"), F.col("code").alias(f"__code_{i}"))
             out = out.join(codes, F.col(quote(c)) == F.col(f"__value_{i}"), "left")
         return out.select(

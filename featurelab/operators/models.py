@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from featurelab.functions.columns import feature_columns
-from featurelab.operators.sampling import Balance, rebalanced_split
+from featurelab.operators.sampling import Balance, balance_of, rebalanced_split, split
 
 # The five classifiers, in the order searches report them.
 CLASSIFIERS = ("logistic", "decision_tree", "random_forest", "gradient_boost", "linear_svc")
@@ -86,16 +86,24 @@ def _partitions_for(rows: int, width: int) -> int:
 
 
 def prepare(
-    features: DataFrame, key: str, label: str, seed: int = 0, test_fraction: float = 0.2
+    features: DataFrame, key: str, label: str, seed: int = 0, test_fraction: float = 0.2, sampled: bool = False
 ) -> ModelData:
     """Split by key, oversample the training part, assemble vectors and cache both parts.
 
+    A table that was oversampled before (``sampled``) is not oversampled again: copies of a row stay on
+    one side, the training part keeps them, and the test part has each key once.
+
     Partitions are sized from the row count so a small table is not spread over many tiny
     tasks and a large one keeps each cached partition near 64 MB; hashing on the key keeps the
     copies of an oversampled row together.
     """
     cols = feature_columns(features, key, label)
-    rows, balance = rebalanced_split(features, key, label, test_fraction, seed)
+    if sampled:
+        rows = split(features, key, test_fraction, seed)
+        rows = rows.where("split = 'train'").unionByName(rows.where("split = 'test'").dropDuplicates([key]))
+        balance = balance_of(rows, label, F.col("split") == "train").check()
+    else:
+        rows, balance = rebalanced_split(features, key, label, test_fraction, seed)
     vec = assemble(rows.withColumn("label", F.col(label).cast("double")), cols).select(
         key, "label", "features", "split"
     )

@@ -56,7 +56,7 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code dictionaries of every string column that survives pruning, in the six pruned
     tables: ``table_name, column_name, category, code, n_rows`` (one null row per column)."""
     tables, _, codes = prune_and_fit(read_tables(spark, data_dir, PRUNED_TABLES), Recipe())
-    kept = [codes[n].dictionary.where(F.col("column_name").isin(codes[n].columns)) for n in tables if codes[n].columns]
+    kept = [codes[n].dictionary for n in tables if n in codes and codes[n].columns]
     return reduce(lambda a, b: a.unionByName(b), kept, spark.createDataFrame([], DICTIONARY_SCHEMA))
 
 

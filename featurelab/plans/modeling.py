@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 
 from featurelab.operators.metrics import binary_metrics, check_metric
 from featurelab.operators.models import CLASSIFIERS, ModelData, fit_predict, make_classifier, prepare
-from featurelab.operators.selection import Scorer, hill_climb, neighbour_scores, simulated_annealing
+from featurelab.operators.selection import Scorer, hill_climb, joint_search, neighbour_scores, simulated_annealing
 from featurelab.plans.features import read_feature_table, write_feature_table
 from featurelab.plans.selection_log import drop_counts
 from featurelab.sources.selection_log import append_lines, format_names
@@ -88,10 +88,16 @@ PREDICTION_METRICS_BY_CONTRACT_TYPE_SQL = _metrics_sql("name_contract_type")
 
 
 def model_data(
-    spark: SparkSession, data_dir: str | None, seed: int = 0, root: str | None = None, features_path: str | None = None
+    spark: SparkSession,
+    data_dir: str | None,
+    seed: int = 0,
+    root: str | None = None,
+    features_path: str | None = None,
+    sampled: bool = False,
 ) -> tuple[ModelData, str]:
     """Split, rebalance and cache the feature table for fitting: the one at ``features_path``, or
-    without it a new one, built from the tables and written.
+    without it a new one, built from the tables and written. A table that the sampling stage wrote is
+    ``sampled`` and not rebalanced again.
 
     Returns the model data and the run folder holding the written tables (a new one unless
     ``root`` is given).
@@ -101,7 +107,7 @@ def model_data(
         features = read_feature_table(spark, features_path)
     else:
         features = write_feature_table(spark, data_dir, join(root, "features"), mode="overwrite")
-    return prepare(features, APPLICANT_KEY, LABEL, seed), root
+    return prepare(features, APPLICANT_KEY, LABEL, seed, sampled=sampled), root
 
 
 def predictions(spark: SparkSession, data_dir: str, classifier: str, seed: int = 0) -> DataFrame:
@@ -259,10 +265,12 @@ def search(
         return list(pool.map(one, enumerate(classifiers)))
 
 
-def record_search(spark: SparkSession, results, root: str, log_path: str | None = None) -> tuple[DataFrame, str]:
+def record_search(
+    spark: SparkSession, results, root: str, log_path: str | None = None, run: str | None = None
+) -> tuple[DataFrame, str]:
     """Write the trace table under ``root`` and append each classifier's dropped list to the
     selection log; returns the result rows and the log path. All runs share one log under the
-    checkpoint folder unless ``log_path`` names another."""
+    checkpoint folder unless ``log_path`` names another. A repeated ``run`` replaces its lines."""
     trace = [
         (r.classifier, t.round, t.candidate, t.kept, float(t.score), t.temperature, t.accepted)
         for r in results
@@ -270,7 +278,7 @@ def record_search(spark: SparkSession, results, root: str, log_path: str | None
     ]
     spark.createDataFrame(trace, TRACE_SCHEMA).coalesce(1).write.mode("append").parquet(join(root, "trace"))
     log_path = log_path or join(shared_root(spark), "featurelab", "selection_log")
-    append_lines(spark, log_path, [format_names(r.dropped) for r in results])
+    append_lines(spark, log_path, [format_names(r.dropped) for r in results], run)
     rows = [
         (r.classifier, r.metric, float(r.start_score), float(r.final_score), r.rounds, r.n_fits,
          r.kept, r.dropped, float(r.best_score))
@@ -288,23 +296,26 @@ def run_selection(
     log_path: str | None = None,
     root: str | None = None,
     features_path: str | None = None,
+    sampled: bool = False,
+    run: str | None = None,
 ) -> tuple[DataFrame, str]:
     """The selection stage: build features, split, rebalance, search five classifiers (or
     score them on all features with ``method='baseline'``), record the outcome.
 
-    Features are read from ``features_path`` when an earlier run wrote them there. The dropped
-    lists are appended to ``log_path``, or to the log that all runs share.
+    Features are read from ``features_path`` when an earlier run wrote them there, ``sampled`` if by
+    the sampling stage. The dropped lists are appended to ``log_path``, or to the log that all runs
+    share, under the name ``run``.
     """
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; choose one of {', '.join(METHODS)}")
-    data, root = model_data(spark, data_dir, seed, root, features_path)
+    data, root = model_data(spark, data_dir, seed, root, features_path, sampled)
     try:
         if method == "baseline":
             return spark.createDataFrame(baseline_scores(data, seed), BASELINE_SCHEMA), ""
         results = search(data, method, metric, seed)
     finally:
         data.release()
-    return record_search(spark, results, root, log_path)
+    return record_search(spark, results, root, log_path, run)
 
 
 def hill_climb_selection(spark: SparkSession, data_dir: str, metric: str = "f1", seed: int = 0) -> DataFrame:
@@ -319,6 +330,50 @@ def annealing_selection(spark: SparkSession, data_dir: str, metric: str = "f1",
     return out
 
 
+#: Settings that are searched with the features, for each classifier: its default first.
+SETTINGS = {
+    "logistic": {"regParam": [0.0, 0.01, 0.1], "elasticNetParam": [0.0, 0.5, 1.0]},
+    "decision_tree": {"maxDepth": [5, 3, 8], "minInstancesPerNode": [1, 10, 50]},
+    "random_forest": {"numTrees": [20, 10, 40], "maxDepth": [5, 3, 8]},
+    "gradient_boost": {"maxIter": [20, 10, 30], "stepSize": [0.1, 0.05, 0.2]},
+    "linear_svc": {"regParam": [0.0, 0.01, 0.1], "maxIter": [100, 50, 200]},
+}
+
+JOINT_SCHEMA = (
+    "classifier string, metric string, start_score double, final_score double, rounds int, n_fits int, "
+    "kept array<string>, dropped array<string>, settings map<string,string>"
+)
+
+
+def search_settings(data: ModelData, classifier: str, metric: str = "f1", seed: int = 0, choices: dict | None = None) -> tuple:
+    """The best features and settings found for one classifier, as a row of ``JOINT_SCHEMA``."""
+    choices = choices or SETTINGS[classifier]
+    scorers: dict[tuple, Scorer] = {}
+
+    def score(mask, settings):
+        key = tuple(settings.values())
+        if key not in scorers:
+            scorers[key] = Scorer(data.features, metric, data, make_classifier(classifier, seed, **settings), label=classifier)
+        return scorers[key].score(mask)
+
+    r = joint_search(score, len(data.features), choices, metric, seed * 1000 + CLASSIFIERS.index(classifier))
+    kept, dropped = ([f for f, k in zip(data.features, r.mask, strict=True) if k == wanted] for wanted in (True, False))
+    settings = {name: str(value) for name, value in r.settings.items()}
+    return classifier, metric, r.start_score, r.final_score, r.rounds, r.n_fits, kept, dropped, settings
+
+
+def joint_settings_search(spark: SparkSession, data_dir: str, metric: str = "f1", seed: int = 0, settings: dict = SETTINGS) -> DataFrame:
+    """Features and settings searched together for each of the five classifiers."""
+    check_metric(metric)
+    data, _ = model_data(spark, data_dir, seed)
+    try:
+        with ThreadPoolExecutor(max_workers=len(CLASSIFIERS)) as pool:
+            rows = list(pool.map(lambda name: search_settings(data, name, metric, seed, settings[name]), CLASSIFIERS))
+    finally:
+        data.release()
+    return spark.createDataFrame(rows, JOINT_SCHEMA)
+
+
 def search_trace(spark: SparkSession, data_dir: str, metric: str = "f1", seed: int = 0) -> DataFrame:
     """Every mask a hill-climbing sweep of the five classifiers scored, as written to its trace
     table: ``classifier, round, candidate, mask`` (kept features), ``score``; round 0 is the

@@ -23,7 +23,6 @@ checkpointed once so that the fill statistics and the final write do not recompu
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -120,24 +119,35 @@ def prune_tables(tables: dict[str, DataFrame], recipe: Recipe) -> tuple[dict[str
     return out, dropped
 
 
+@dataclass(frozen=True)
+class Fitted:
+    """What whole tables decide before any row is turned into features: which columns are pruned and
+    the codes of those string columns that stay."""
+
+    pruned: dict[str, list[str]]
+    codes: dict[str, CategoryCodes]
+
+
+def _prepared(tables: dict[str, DataFrame], recipe: Recipe) -> dict[str, DataFrame]:
+    """Tables without redundant columns and with the document flags summed, so the total always
+    covers all of them."""
+    t = drop_columns(tables, recipe)
+    if APPLICATION in t:
+        t[APPLICATION] = document_total(t[APPLICATION], recipe)
+    return t
+
+
 def prune_and_fit(
-    tables: dict[str, DataFrame], recipe: Recipe
+    tables: dict[str, DataFrame], recipe: Recipe, codes_path: str | None = None
 ) -> tuple[dict[str, DataFrame], dict[str, list[str]], dict[str, CategoryCodes]]:
     """Prepared tables without their sparse columns, what was dropped, and the category codes.
 
-    The document flags are summed first, so the total always covers all of them. A column's codes
-    depend only on its own values, so they are fitted while the pruning is decided and then
-    restricted to the columns that survive.
+    Codes are fitted for the columns that stay, so the values of a pruned one are never counted.
+    They are written to ``codes_path`` if given.
     """
-    t = drop_columns(tables, recipe)
-    if APPLICATION in t:
-        t[APPLICATION] = document_total(t[APPLICATION], recipe)
+    t, dropped = prune_tables(_prepared(tables, recipe), recipe)
     strings = {n: (t[n], string_columns(t[n])) for n in PRUNED_TABLES if n in t}
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        pruning = pool.submit(prune_tables, t, recipe)
-        fitting = pool.submit(CategoryCodes.fit_tables, strings, recipe.code_suffix)
-        t, dropped = pruning.result()
-        return t, dropped, {n: c.restrict(t[n].columns) for n, c in fitting.result().items()}
+    return t, dropped, CategoryCodes.fit_tables(strings, recipe.code_suffix, codes_path)
 
 
 def document_total(app: DataFrame, recipe: Recipe) -> DataFrame:
@@ -221,9 +231,18 @@ def _sibling_names(frames: dict[str, list[str]], tags: dict[str, str], keys) ->
     return out
 
 
-def assemble(tables: dict[str, DataFrame], recipe: Recipe = Recipe()) -> FeatureTable:
-    """Stages 1 to 7: the joined, not yet filled feature table and its column roles."""
-    t, pruned, codes = prune_and_fit(tables, recipe)
+def assemble(
+    tables: dict[str, DataFrame], recipe: Recipe = Recipe(), fitted: Fitted | None = None, codes_path: str | None = None
+) -> FeatureTable:
+    """Stages 1 to 7: the joined, not yet filled feature table and its column roles.
+
+    With ``fitted``, pruned columns and codes are taken from there and nothing is fitted.
+    """
+    if fitted:
+        pruned, codes = fitted.pruned, fitted.codes
+        t = {n: df.drop(*pruned.get(n, [])) for n, df in _prepared(tables, recipe).items()}
+    else:
+        t, pruned, codes = prune_and_fit(tables, recipe, codes_path)
     enc = {APPLICATION: codes[APPLICATION].transform(t[APPLICATION])} | latest_rows(t, codes)
 
     app = enc[APPLICATION]

@@ -22,10 +22,11 @@ from featurelab.operators.sampling import (
     split,
     undersample,
 )
+from featurelab.operators.smote import smote
 from featurelab.plans.features import write_feature_table
 from featurelab.sources.csv import read_csv, write_csv
 from featurelab.sources.tables import APPLICANT_KEY, APPLICATION, LABEL, read_table
-from featurelab.workspace import join, run_dir
+from featurelab.workspace import join, run_dir, saved
 
 log = logging.getLogger(__name__)
 
@@ -135,6 +136,17 @@ def undersample_feature_table(spark: SparkSession, data_dir: str, seed: int = 0)
     return out.select(APPLICANT_KEY, LABEL)
 
 
+def smote_feature_table(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The feature table balanced by invented defaulters, each between a real one and one of its five
+    nearest, written for the selection stage. Returns ``sk_id_curr, neighbour_id, weight, target,
+    days_birth`` of every row; neighbour and weight are null in real ones."""
+    features, root = _features_folder(spark, data_dir)
+    out = saved(smote(features, APPLICANT_KEY, LABEL, seed), "smote")
+    write_csv(out.drop("neighbour_id", "weight"), join(root, "smote"), "overwrite")
+    age = F.col("days_birth") if "days_birth" in out.columns else F.lit(None)
+    return out.select(APPLICANT_KEY, "neighbour_id", "weight", LABEL, age.cast("double").alias("days_birth"))
+
+
 def _undersample_sql(seed: int = 0) -> str:
     u = seeded_uniform_sql(seed, UNDERSAMPLE_SALT, "sk_id_curr")
     p = "(SELECT COUNT(*) FROM application_train WHERE target = 1)"
