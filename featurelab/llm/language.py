@@ -100,11 +100,12 @@ def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Mode
     """Learn from rows ``(doc_id, text, lang)``; rows without a language or text teach nothing.
 
     Languages with more than ``sample_documents`` rows are learned from about so many whole texts,
-    picked by a hash of the id, so the model's size does not follow the input's.
+    picked by a hash of id and text, so the model's size does not follow the input's. Rows without an
+    id are picked by their text.
     """
     rows = labelled.where("lang is not null and text is not null")
     sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
-    draw = F.pmod(F.xxhash64(F.col("doc_id")), F.lit(1_000_000)) / 1e6
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1e6
     sample = rows.join(F.broadcast(sizes), "lang").where(draw < sample_documents / F.col("rows")).select("lang", "text")
     counts = sample.mapInArrow(_counts, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     table = counts.toArrow()

@@ -27,6 +27,8 @@ SIGNED = "text_key bigint, bands array<bigint>, grams binary"
 ORDERS = (0x2AAAAAAAAAAAAAAA, 0x5555555555555555, 0x3C3C3C3C3C3C3C3C, 0x43C3C3C3C3C3C3C3)
 #: Texts in a block, on average; two blocks are compared in one task.
 BLOCK_TEXTS = 400
+#: Bits of the map that screens texts before their shingles travel: 2 MB whatever the number of texts.
+SCREEN_BITS = 1 << 24
 #: Shingles that are counted together when two blocks are compared.
 COUNTED_SHINGLES = 8_192
 
@@ -65,7 +67,9 @@ def _jaccard(batches):
 
 def candidate_pairs(signed: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of text keys that meet in a bucket and are worth comparing."""
-    members = signed.select("text_key", F.explode("bands").alias("band")).distinct()
+    members = signed.select("text_key", "bands").where("text_key IS NOT NULL").distinct()
+    members = members.select("text_key", F.explode("bands").alias("band"))
+    members = members.repartition("band")  # both uses below read this one exchange
     key = F.col("text_key")
     firsts = [F.min(key), F.max(key), *(F.min(key.bitwiseXOR(F.lit(m))).bitwiseXOR(F.lit(m)) for m in ORDERS)]
     heads = members.groupBy("band").agg(F.count("*").alias("n"), F.array_distinct(F.array(*firsts)).alias("heads"))
@@ -74,6 +78,19 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     return pair.distinct()
 
 
+def screened(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` may be among ``keys``, without a shuffle of the rows.
+
+    The keys set bits of a map of fixed size, which all tasks hold. All rows with a key stay, and of
+    the others as many as the share of bits that are set; so an exact join should follow.
+    """
+    place = f"pmod(xxhash64({column}), {SCREEN_BITS}L)"
+    bits = keys.selectExpr(f"shiftright({place}, 6) AS __word", f"shiftleft(1L, CAST({place} & 63 AS INT)) AS bit")
+    bits = bits.groupBy("__word").agg(F.bit_or("bit").alias("__bits"))
+    found = rows.withColumn("__word", F.expr(f"shiftright({place}, 6)")).join(F.broadcast(bits), "__word")
+    return found.where(f"getbit(__bits, CAST({place} & 63 AS INT)) = 1").select(rows.columns)
+
+
 def links(sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``(a, b, similarity)`` of texts whose shingle sets are at least so similar."""
     left = sets.select(F.col("text_key").alias("a"), F.col("grams").alias("left"))
@@ -170,7 +187,8 @@ def classes(signed: DataFrame, similarity: float) -> DataFrame:
     """The rows of a signed table with ``root``: the text key that stands for the row's class."""
     pairs = saved(candidate_pairs(signed), "pairs")
     met = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    sets = signed.select("text_key", "grams").join(met, "text_key", "left_semi").dropDuplicates(["text_key"])
+    sets = screened(signed.select("text_key", "grams"), met, "text_key").join(met, "text_key", "left_semi")
+    sets = saved(sets.dropDuplicates(["text_key"]), "sets")
     roots = components(links(sets, pairs, similarity))
     joined = components(links_between_classes(sets, pairs, roots, similarity))
     joined = joined.withColumnsRenamed({"node": "text_root", "root": "class_root"})

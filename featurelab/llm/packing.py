@@ -27,8 +27,6 @@ CAPACITY = 4096
 END_ID = 1
 #: Pieces packed together; a shard leaves at most its last sequences underfull.
 SHARD_PIECES = 20_000
-#: Steps of the local search in a shard; it ends sooner when no fewer sequences are possible.
-SEARCH_STEPS = 5_000
 #: Words whose ids a task remembers; it starts anew beyond that.
 REMEMBERED_WORDS = 1_200_000
 CLOSING_MARKS = b".,!?:;|"
@@ -171,20 +169,22 @@ def _exchange(sizes: np.ndarray, bins: np.ndarray, fill: np.ndarray, donor: int,
 
 
 def pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """A bin for each item, so that no bin exceeds the capacity and few are used."""
+    """A bin for each item, so that no bin exceeds the capacity and few are used.
+
+    Each pass takes all bins that are not full, the emptiest first, and lets each give to fuller ones
+    until it is empty or nothing more can be gained. Passes go on until one has no step left to make.
+    """
     bins = _best_fit(sizes, capacity)
     fill = np.bincount(bins, sizes).astype(np.int64)
-    fewest = -(-int(sizes.sum()) // capacity)
-    stuck = np.zeros(len(fill), bool)
-    for _ in range(SEARCH_STEPS):
-        open_ = np.flatnonzero((fill > 0) & (fill < capacity) & ~stuck)
-        if np.count_nonzero(fill) <= fewest or not len(open_):
-            break
-        donor = open_[np.argmin(fill[open_])]
-        if _exchange(sizes, bins, fill, donor, capacity):
-            stuck[:] = False  # others may now have a use for the room that this made
-        else:
-            stuck[donor] = True
+    fewest, before = -(-int(sizes.sum()) // capacity), None
+    while np.count_nonzero(fill) > fewest and (squares := int(fill @ fill)) != before:
+        before = squares
+        open_ = np.flatnonzero((fill > 0) & (fill < capacity))
+        for donor in open_[np.argsort(fill[open_], kind="stable")].tolist():
+            while 0 < fill[donor] < capacity and _exchange(sizes, bins, fill, donor, capacity):
+                pass
+            if fill[donor] == 0 and np.count_nonzero(fill) <= fewest:
+                break
     return bins
 
 
