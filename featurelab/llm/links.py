@@ -187,7 +187,8 @@ def classes(signed: DataFrame, similarity: float) -> DataFrame:
     """The rows of a signed table with ``root``: the text key that stands for the row's class."""
     pairs = saved(candidate_pairs(signed), "pairs")
     met = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    sets = screened(signed.select("text_key", "grams"), met, "text_key").join(met, "text_key", "left_semi")
+    # An inner join, as Spark would make a semi-join before the screening.
+    sets = screened(signed.select("text_key", "grams"), met, "text_key").join(met, "text_key")
     sets = saved(sets.dropDuplicates(["text_key"]), "sets")
     roots = components(links(sets, pairs, similarity))
     joined = components(links_between_classes(sets, pairs, roots, similarity))
