@@ -18,7 +18,7 @@ from featurelab.llm import fuse
 from featurelab.llm.storage import documents as read_documents
 from featurelab.llm.storage import saved
 
-#: Digests per filter on average; sets how many buckets a snapshot has.
+#: Digests per filter, and per task that screens a batch, on average.
 BUCKET_KEYS = 50_000
 
 
@@ -40,6 +40,10 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int").alias("bucket")
 
 
+def _slice(slices: int) -> Column:
+    return F.pmod(F.xxhash64("digest", F.lit("slice")), F.lit(slices)).cast("int").alias("slice")
+
+
 def _grouped(digests: DataFrame) -> DataFrame:
     return digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("copies"))
 
@@ -77,11 +81,14 @@ def match(snapshot: Snapshot, digests: DataFrame) -> DataFrame:
     """Distinct digests of a batch ``(doc_id, digest)`` with ``keep_id`` and ``copies``.
 
     A text that the snapshot knows keeps the snapshot's document; of a new one, the smallest id of
-    the batch stays. ``copies`` counts the rows of both.
+    the batch stays. ``copies`` counts the rows of both. A batch that is large for the snapshot's
+    buckets is cut into slices, each with its own copy of the filters.
     """
     new = saved(_grouped(digests), "batch")
-    screened = new.select(_bucket(snapshot.buckets), "digest").groupBy("bucket").cogroup(snapshot.filters.groupBy("bucket"))
-    maybe = screened.applyInArrow(_screen, "digest binary")
+    slices = new.count() // (BUCKET_KEYS * snapshot.buckets) + 1
+    filters = snapshot.filters.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    batch = new.select(_bucket(snapshot.buckets), _slice(slices), "digest")
+    maybe = batch.groupBy("bucket", "slice").cogroup(filters.groupBy("bucket", "slice")).applyInArrow(_screen, "digest binary")
     old = snapshot.texts.select("digest", F.col("keep_id").alias("old_id"), F.col("copies").alias("old_copies"))
     found = maybe.join(old, "digest")
     copies = F.col("copies") + F.coalesce("old_copies", F.lit(0))

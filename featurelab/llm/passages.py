@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelab.llm.segments import Segments, merged, minimiser_runs, without_repeats
+from featurelab.llm.segments import LATER, Search, Segments, merged, minimiser_runs, rare_first, without_repeats
 from featurelab.llm.storage import documents as read_documents
 from featurelab.llm.text import hashed_words, mix, runs_of, text_chunks, word_hashes, words
 
@@ -35,10 +35,16 @@ def _spaced(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[byt
     return out.tobytes(), starts, starts + sizes
 
 
-def _cut(ids: np.ndarray, keys: np.ndarray, texts: pa.Array) -> Iterator[Segments]:
+def _grams(texts: pa.Array) -> Iterator[np.ndarray]:
+    for _, _, data, offsets in text_chunks(texts):
+        starts, ends, _ = words(data, offsets)
+        yield runs_of(word_hashes(data, starts, ends), GRAM)
+
+
+def _cut(ids: np.ndarray, keys: np.ndarray, texts: pa.Array, frequent: np.ndarray) -> Iterator[Segments]:
     for begin, _, data, offsets in text_chunks(texts):
         starts, ends, first = words(data, offsets)
-        grams = runs_of(word_hashes(data, starts, ends), GRAM)
+        grams = rare_first(runs_of(word_hashes(data, starts, ends), GRAM), frequent)
         start, windows, minimiser, places = minimiser_runs(grams, WINDOW, first)
         if not len(start):
             continue
@@ -50,7 +56,9 @@ def _cut(ids: np.ndarray, keys: np.ndarray, texts: pa.Array) -> Iterator[Segment
 
 
 def _later_copies(s: Segments) -> np.ndarray:
-    """For each window of a bucket, whether a document with a smaller id has it."""
+    """Marks each window of a bucket that a document with a smaller id has."""
+    if not s.body:
+        return np.zeros(0, np.int64)
     data = np.frombuffer(b" ".join(s.body), np.uint8)
     offsets = np.concatenate(([0], np.cumsum([len(b) + 1 for b in s.body])))
     offsets[-1] -= 1
@@ -65,12 +73,15 @@ def _later_copies(s: Segments) -> np.ndarray:
         order = np.lexsort((check, key))
         begin = np.concatenate(([True], (np.diff(key[order]) != 0) | (np.diff(check[order]) != 0)))
     smallest = np.minimum.reduceat(doc[order], np.flatnonzero(begin))[np.cumsum(begin) - 1]
-    later = np.empty(len(doc), bool)
-    later[order] = doc[order] > smallest
+    later = np.empty(len(doc), np.int64)
+    later[order] = np.where(doc[order] > smallest, LATER, 0)
     return later
 
 
-def _keep(text: bytes, first: np.ndarray, last: np.ndarray) -> tuple[int, int, str]:
+SEARCH = Search(_grams, _cut, _later_copies, by_document=True)
+
+
+def _keep(text: bytes, first: np.ndarray, last: np.ndarray, _known: np.ndarray) -> tuple[int, int, str]:
     every = text.split()
     kept, at = [], 0
     for start, end in zip(*merged(first, last, WINDOW), strict=True):
@@ -80,8 +91,8 @@ def _keep(text: bytes, first: np.ndarray, last: np.ndarray) -> tuple[int, int, s
     return len(every), len(every) - len(kept), b" ".join(kept).decode()
 
 
-def _digest(text: bytes, first: np.ndarray, last: np.ndarray) -> tuple[int, int, str]:
-    every, removed, kept = _keep(text, first, last)
+def _digest(text: bytes, first: np.ndarray, last: np.ndarray, known: np.ndarray) -> tuple[int, int, str]:
+    every, removed, kept = _keep(text, first, last, known)
     return every, removed, hashlib.sha256(kept.encode()).hexdigest()
 
 
@@ -92,10 +103,10 @@ def remove_passages(documents: DataFrame) -> DataFrame:
     on the input, not on what is left. A null text has no words. Repeated rows share an id and don't
     remove each other; rows without an id come after all others and keep what only they share.
     """
-    return without_repeats(documents, _cut, _later_copies, _keep, "n_words bigint, n_removed bigint, kept string")
+    return without_repeats(documents, SEARCH, _keep, "n_words bigint, n_removed bigint, kept string")
 
 
 def documents_without_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document of a folder go, and a digest of what stays."""
     result = "n_words bigint, n_removed bigint, kept_sha256 string"
-    return without_repeats(read_documents(spark, data_dir), _cut, _later_copies, _digest, result)
+    return without_repeats(read_documents(spark, data_dir), SEARCH, _digest, result)
