@@ -36,6 +36,8 @@ BUCKETS_PER_PARTITION = 4
 CELLS = 1 << 18
 #: A cell is frequent if it holds this many times the average.
 FREQUENT = 8
+#: Items of one cell that a task must have met to report it.
+REPORTED = 5
 NO_ID = np.iinfo(np.int64).max
 #: What is known of a window: equal ones only come later, or one comes earlier.
 FIRST, LATER = 1, 2
@@ -167,7 +169,7 @@ def _count(hashes: Callable[[pa.Array], Iterator[np.ndarray]]) -> Callable[[Iter
         for batch in batches:
             for some in hashes(batch.column(0)):
                 counts += np.bincount(_cells(some), minlength=CELLS)
-        cells = np.flatnonzero(counts > 2 * counts.mean())
+        cells = np.flatnonzero(counts >= np.maximum(2 * counts.mean(), REPORTED))
         columns = [np.append(cells, -1), np.append(counts[cells], counts.sum())]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["cell", "n"])
 
@@ -177,8 +179,8 @@ def _count(hashes: Callable[[pa.Array], Iterator[np.ndarray]]) -> Callable[[Iter
 def frequent_cells(texts: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarray]]) -> np.ndarray:
     """For each cell of item hashes, whether it is frequent over all texts.
 
-    Tasks report the cells that hold over twice their average, so few rows are exchanged and at most
-    one for each cell is collected. The answer spreads the work; it has no influence on what is found.
+    Tasks report the cells that hold twice their average and at least ``REPORTED`` items, so few rows
+    are exchanged, also between many small tasks, and at most one for each cell is collected. The answer spreads the work; it has no influence on what is found.
     """
     counts = dict(texts.mapInArrow(_count(hashes), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n")).collect())
     limit = FREQUENT * counts.pop(-1, 0) / CELLS
