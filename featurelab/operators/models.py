@@ -80,7 +80,7 @@ class ModelData:
         return pick(self.train), pick(self.test)
 
 
-def _partitions_for(rows: int, width: int) -> int:
+def partitions_for(rows: int, width: int) -> int:
     size = rows * max(width, 1) * _BYTES_PER_VALUE
     return max(1, math.ceil(size / _TARGET_PARTITION_BYTES))
 
@@ -115,7 +115,7 @@ def prepare(
         # Hash partitioning on the key and sorting inside partitions make the layout a function
         # of the data alone, so seeded fits (bootstrap, feature subsets) repeat exactly.
         part = (
-            part.repartition(_partitions_for(sizes.get(name, 0), len(cols)), key)
+            part.repartition(partitions_for(sizes.get(name, 0), len(cols)), key)
             .sortWithinPartitions(key)
             .persist(StorageLevel.MEMORY_AND_DISK)
         )

@@ -338,18 +338,22 @@ BUREAU_FEATURE_COLUMNS = [
 ]
 
 
-def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def bureau_summary(credits: DataFrame, balances: DataFrame) -> DataFrame:
     """Each applicant's latest bureau credits with their latest balance rows, averaged.
 
     Balance rows are summed per credit before they meet the credits, so a credit with very many
     rows is no hot spot.
     """
-    credits = read_table(spark, data_dir, BUREAU).select(APPLICANT_KEY, BUREAU_KEY, *BUREAU_FEATURE_COLUMNS)
-    balances = read_table(spark, data_dir, BUREAU_BALANCE).select(BUREAU_KEY, "months_balance")
-    rows = latest_rows({BUREAU: credits, BUREAU_BALANCE: balances})
+    credits = credits.select(APPLICANT_KEY, BUREAU_KEY, *BUREAU_FEATURE_COLUMNS)
+    rows = latest_rows({BUREAU: credits, BUREAU_BALANCE: balances.select(BUREAU_KEY, "months_balance")})
     return bureau_block(rows[BUREAU], rows[BUREAU_BALANCE])
 
 
+def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each applicant's external credit history in one row."""
+    return bureau_summary(read_table(spark, data_dir, BUREAU), read_table(spark, data_dir, BUREAU_BALANCE))
+
+
 BUREAU_FEATURES_SQL = f"""
 WITH lb AS ({LATEST_BUREAU_BALANCE_SQL}),
 j AS (SELECT b.*, lb.months_balance FROM bureau b LEFT JOIN lb ON b.sk_id_bureau = lb.sk_id_bureau),
@@ -371,25 +375,26 @@ FROM s2 GROUP BY sk_id_curr
 # ---------------------------------------------------------------- previous-loan block
 
 
-def previous_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def previous_loan_summary(loans: DataFrame, cash: DataFrame, cards: DataFrame, payments: DataFrame) -> DataFrame:
     """Each applicant's latest previous loans with their latest cash and card balance rows and
     missed payments, collapsed to one row: integral columns by mode, fractional by mean."""
-    prev = read_table(spark, data_dir, PREVIOUS).select(
-        PREVIOUS_KEY, APPLICANT_KEY, "days_decision", "amt_credit", "amt_application"
-    )
-    pos = read_table(spark, data_dir, POS_CASH).select(
-        PREVIOUS_KEY, "months_balance", "sk_dpd", "cnt_instalment_future"
-    )
-    card = read_table(spark, data_dir, CREDIT_CARD).select(PREVIOUS_KEY, "months_balance", "sk_dpd")
-    rows = latest_rows({PREVIOUS: prev, POS_CASH: pos, CREDIT_CARD: card})
-    out = previous_block(rows, read_table(spark, data_dir, INSTALLMENTS), Recipe())
-    return out.select(
+    rows = latest_rows({
+        PREVIOUS: loans.select(PREVIOUS_KEY, APPLICANT_KEY, "days_decision", "amt_credit", "amt_application"),
+        POS_CASH: cash.select(PREVIOUS_KEY, "months_balance", "sk_dpd", "cnt_instalment_future"),
+        CREDIT_CARD: cards.select(PREVIOUS_KEY, "months_balance", "sk_dpd"),
+    })
+    return previous_block(rows, payments, Recipe()).select(
         APPLICANT_KEY, "days_decision", "months_balance_pos_cash", "sk_dpd_pos_cash",
         "months_balance_credit_card", "sk_dpd_credit_card", "num_missed_payments",
         "amt_credit", "amt_application", "cnt_instalment_future",
     )
 
 
+def previous_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each applicant's latest previous loans, with balances and missed payments, in one row."""
+    return previous_loan_summary(*(read_table(spark, data_dir, n) for n in (PREVIOUS, POS_CASH, CREDIT_CARD, INSTALLMENTS)))
+
+
 def _mode_sql(col: str) -> str:
     return f"""(SELECT m.v FROM (SELECT {col} AS v, count(*) AS c FROM j j2
               WHERE j2.sk_id_curr = g.sk_id_curr AND {col} IS NOT NULL GROUP BY {col}) m
