@@ -19,7 +19,7 @@ from featurelab.plans.features import feature_table
 from featurelab.plans.selection_log import drop_history
 from featurelab.sources.csv import write_csv
 from featurelab.sources.selection_log import append_lines, read_log, start_log
-from featurelab.sources.tables import APPLICATION, read_tables
+from featurelab.sources.tables import APPLICATION, CREDIT_TABLES, read_tables
 
 
 @pytest.mark.parametrize("block_rows", [invent.BLOCK_ROWS, 30])
@@ -55,6 +55,16 @@ def test_rows_alone_in_their_class(spark):
         invent.smote(table.where("y = 0"), "id", "y")
 
 
+def test_history_of_some_applicants_is_written_once(spark):
+    ids = "sk_id_curr int, sk_id_bureau int, sk_id_prev int"
+    tables = {name: spark.createDataFrame([(i, i, i) for i in range(9)] + [(None, None, None)], ids) for name in CREDIT_TABLES}
+    found = scoring.tables_of(tables, tables[APPLICATION].where("sk_id_curr < 3"))
+    assert set(found) == set(CREDIT_TABLES)
+    for name in CREDIT_TABLES:
+        assert sorted(r.sk_id_curr for r in found[name].collect()) == [0, 1, 2]
+        assert name == APPLICATION or "Join" not in found[name]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_applicant_scored_alone_gets_the_same_score(spark, tmp_path):
     tables = read_tables(spark, data_dir("sf0.001"))
     app, path = tables[APPLICATION], str(tmp_path / "model")
