@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurelab.operators.profile import in_bounded_parts
+
 
 def orphan_rows(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
     """One row: ``n_rows`` (child rows), ``n_orphan_rows`` (null key or no parent with that
@@ -43,10 +45,11 @@ def repeated_keys(df: DataFrame, loan_col: str, period_col: str) -> DataFrame:
     """``(loan_id, months_balance)`` pairs held by more than one row, with ``n_rows`` and
     ``n_distinct_rows`` (distinct whole rows among them, nulls equal). Null pairs are ignored.
 
-    Whole rows are counted first, then the counts of each pair are added up.
+    Whole rows are counted first, then the counts of each pair are added up, both in partitions of
+    bounded size that hold all rows of a pair.
     """
     keyed = df.where(F.col(loan_col).isNotNull() & F.col(period_col).isNotNull())
-    rows = keyed.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    rows = in_bounded_parts(keyed, [loan_col, period_col]).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
     pairs = rows.groupBy(loan_col, period_col).agg(
         F.sum("__n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows")
     )

@@ -7,6 +7,7 @@ jobs does not grow with the number of columns.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from featurelab.functions.columns import quote, sql_string, stack_expr, string_columns
 
+# Rows times columns that one task groups at once.
+VALUES_PER_PART = 2_000_000
+
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -113,6 +117,16 @@ def distinct_counts(df: DataFrame, table_name: str, cols=None, rsd: float | None
     )
 
 
+def in_bounded_parts(df: DataFrame, by: list[str]) -> DataFrame:
+    """The rows dealt by ``by`` to as many partitions as keep each near ``VALUES_PER_PART`` values.
+
+    Grouping on ``by`` or more columns then needs no other shuffle, and a task's memory doesn't grow with
+    the table. A table of one part stays as it is.
+    """
+    parts = math.ceil(df.count() * len(df.columns) / VALUES_PER_PART)
+    return df.repartition(parts, *by) if parts > 1 else df
+
+
 def copy_counts(df: DataFrame, table_name: str) -> DataFrame:
     """Row count, distinct whole rows (nulls equal) and extra copies, as one row.
 

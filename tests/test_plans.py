@@ -4,6 +4,8 @@ filters and column pruning reach the scan, and profiling is one aggregation per
 from __future__ import annotations
 
 from table_checks import data_dir
+from featurelab.operators import profile
+from featurelab.operators.integrity import repeated_keys
 from featurelab.operators.profile import null_counts
 from featurelab.plans import features, quality
 
@@ -48,3 +50,12 @@ def test_missed_counts_aggregate_partially_before_the_shuffle(spark):
 def test_orphan_report_has_no_cross_join(spark):
     plan = _plan(quality.orphan_rows_report(spark, data_dir("sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_repeated_keys_are_counted_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(profile, "VALUES_PER_PART", 300)
+    # Loan 3 has one month twice as copies, loan 4 with two different rows.
+    values = [(i, 1, 0) for i in range(200)] + [(3, 1, 0), (4, 1, 9), (None, 1, 0), (None, 1, 0)]
+    out = repeated_keys(spark.createDataFrame(values, "loan int, month int, dpd int"), "loan", "month")
+    assert sorted(map(tuple, out.collect())) == [(3, 1, 2, 1), (4, 1, 2, 2)]
+    assert "REPARTITION_BY_NUM" in _plan(out)
