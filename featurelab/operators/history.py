@@ -42,7 +42,8 @@ def _latest_one(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     )
     cond = [df[k].eqNullSafe(top[f"__k{i}"]) for i, k in enumerate(keys)]
     cond.append(df[order_col] == top["__o"])
-    return df.join(top, reduce(lambda a, b: a & b, cond), "left_semi")
+    # Only the few top rows are held in memory; the history itself is neither sorted nor broadcast to.
+    return df.join(top.hint("shuffle_hash"), reduce(lambda a, b: a & b, cond), "left_semi")
 
 
 def latest(df: DataFrame, keys, order_by) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from table_checks import data_dir
 from featurelab.operators import profile
+from featurelab.operators.history import latest
 from featurelab.operators.integrity import repeated_keys
 from featurelab.operators.profile import null_counts
 from featurelab.plans import features, quality
@@ -52,6 +53,13 @@ def test_orphan_report_has_no_cross_join(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_latest_neither_sorts_nor_broadcasts_a_history(spark):
+    rows = spark.createDataFrame([(1, 5, "a"), (1, 7, "b"), (1, 7, "c"), (None, 2, "d")], "loan int, month int, status string")
+    out = latest(rows, "loan", "month")
+    assert sorted(r.status for r in out.collect()) == ["b", "c", "d"]
+    assert "ShuffledHashJoin" in _plan(out) and "Sort " not in _plan(out) and "Broadcast" not in _plan(out)
+
+
 def test_repeated_keys_are_counted_in_bounded_parts(spark, monkeypatch):
     monkeypatch.setattr(profile, "VALUES_PER_PART", 300)
     # Loan 3 has one month twice as copies, loan 4 with two different rows.
