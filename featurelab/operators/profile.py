@@ -130,9 +130,9 @@ def in_bounded_parts(df: DataFrame, by: list[str]) -> DataFrame:
 def copy_counts(df: DataFrame, table_name: str) -> DataFrame:
     """Row count, distinct whole rows (nulls equal) and extra copies, as one row.
 
-    Rows are grouped on all columns, which combines copies within each task before the shuffle.
+    Rows are grouped on all columns, in partitions of bounded size.
     """
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__k"))
+    rows = in_bounded_parts(df, df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__k"))
     total = rows.agg(
         F.coalesce(F.sum("__k"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),

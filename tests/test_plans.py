@@ -7,7 +7,7 @@ from table_checks import data_dir
 from featurelab.operators import profile
 from featurelab.operators.history import latest
 from featurelab.operators.integrity import repeated_keys
-from featurelab.operators.profile import null_counts
+from featurelab.operators.profile import copy_counts, null_counts
 from featurelab.plans import features, quality
 
 
@@ -60,6 +60,16 @@ def test_latest_neither_sorts_nor_broadcasts_a_history(spark):
     assert "ShuffledHashJoin" in _plan(out) and "Sort " not in _plan(out) and "Broadcast" not in _plan(out)
 
 
+def test_whole_rows_are_counted_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(profile, "VALUES_PER_PART", 300)
+    values = [(i % 400, None if i % 3 else i % 2) for i in range(1000)]
+    rows = spark.createDataFrame(values, "a int, b int")
+    assert profile.in_bounded_parts(rows, ["a"]).rdd.getNumPartitions() == 7
+    out = copy_counts(rows, "t")
+    assert tuple(out.first()) == ("t", 1000, len(set(values)), 1000 - len(set(values)))
+    assert "REPARTITION_BY_NUM" in _plan(out)
+
+
 def test_repeated_keys_are_counted_in_bounded_parts(spark, monkeypatch):
     monkeypatch.setattr(profile, "VALUES_PER_PART", 300)
     # Loan 3 has one month twice as copies, loan 4 with two different rows.
