@@ -48,6 +48,13 @@ def test_split_keeps_test_rows_once(planted):
     assert not train_keys & set(keys)
 
 
+def test_fits_start_from_checkpointed_rows(planted):
+    # Each of a fit's many jobs sends the whole plan behind the rows to its tasks.
+    for part in (planted.train, planted.test):
+        plan = part._jdf.queryExecution().executedPlan().toString()
+        assert "ExistingRDD" in plan and "Exchange" not in plan
+
+
 def test_hill_climb_on_real_fits_obeys_laws(planted):
     scorer = Scorer(planted.features, "f1", planted, make_classifier("decision_tree", 0))
     res = hill_climb(scorer, "decision_tree", seed=2)
