@@ -76,6 +76,9 @@ def test_shuffling_the_signal_costs_most(signal):
     for name in models:
         assert found[name, "signal"].importance > 0.3 > abs(found[name, "noise"].importance)
         assert found[name, "same"].importance == pytest.approx(0, abs=1e-12)
+    # One call per model predicts a row; nothing is interpreted value by value.
+    plan = importance.importance(signal, models, shuffles=1)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan and "UDF(UDF(" not in plan
 
 
 def test_scores_without_the_most_dropped(spark, signal):
